@@ -1,23 +1,55 @@
 """Named jobs over one dataset folder, each a function of (spark, base_dir) returning a DataFrame.
 
 ``DAILY`` is the configuration of the daily comparison: site 4101 of company group 71, the 30
-days before the run date of 2024-04-01.
+days before the run date 2024-04-01 (2024-03-02 to 2024-03-31).  Jobs that write (snapshots,
+logs, landed tables) write into a fresh folder under the session's shared checkpoint folder and
+return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinledger.config import ReconcileConfig
-from twinledger.operators.align import mismatches
-from twinledger.plans import compare
+from twinledger.functions.dates import trailing_window
+from twinledger.operators import analysis, quality
+from twinledger.operators.align import mismatches, reconcile
+from twinledger.operators.prepare import FEED_KEYS, METRICS, prepare_warehouse, warehouse_report
+from twinledger.operators.aggregate import regroup
+from twinledger.operators.star import star_join as join_star
+from twinledger.plans import compare, ingest as ingest_plan, job, specs
+from twinledger.sources import payloads
+from twinledger.sources.commit_log import CommitLog
+from twinledger.sources.sinks import read_log, read_snapshot
 from twinledger.sources.tables import Tables
+from twinledger.session import shared_dir
+from twinledger.functions.json_attrs import json_scalar
 
-DAILY = ReconcileConfig.trailing(site_id=4101, company_group_id=71, as_of=dt.date(2024, 4, 1))
+DAILY_AS_OF = dt.date(2024, 4, 1)
+DAILY = ReconcileConfig.trailing(site_id=4101, company_group_id=71, as_of=DAILY_AS_OF)
+# The span covered by the datasets: report and stay days of the first quarter of 2024.
+DATA_SPAN = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def _workspace(spark: SparkSession, job_name: str) -> str:
+    return f"{shared_dir(spark)}/twinledger/{job_name}/{uuid.uuid4().hex[:12]}"
+
+
+def _sides(spark: SparkSession, base_dir: str, cfg: ReconcileConfig = DAILY) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, base_dir)
+    return compare.feed_side(t, cfg), compare.warehouse_side(t, cfg)
+
+
+# --- the comparison and its sides -------------------------------------------------------------
+
 def feed_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
     """Left side of the daily comparison: the cleaned, regrouped report feed."""
     return compare.feed_side(Tables(spark, base_dir), DAILY)
@@ -41,3 +73,257 @@ def reconcile_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile_comparison_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily comparison under the original job's pattern label rule and floating-point metrics."""
     return compare.comparison(Tables(spark, base_dir), DAILY.legacy())
+
+
+def reconcile_symmetric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily comparison with the warehouse side also cleared of SEO rows and regrouped."""
+    left, right = _sides(spark, base_dir)
+    right = regroup(right.where(~F.col("channelName").eqNullSafe(DAILY.excluded_channel)), FEED_KEYS, METRICS)
+    return reconcile(left, right)
+
+
+def reconcile_brand_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily comparison with brand as a fifth join key."""
+    left, right = _sides(spark, base_dir)
+    right = regroup(right, FEED_KEYS, METRICS)
+    keys = ("hotelCode", "date", "channelName", "subChannelName", "brand")
+    return reconcile(left, right, keys=keys, carry=())
+
+
+def reconcile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pass/fail row of the daily comparison (run time now, location of its snapshot)."""
+    run_ts = _now()
+    location = job.snapshot_location(f"{_workspace(spark, 'reconcile_run')}/snapshots", run_ts)
+    return job.summarize(reconcile_comparison(spark, base_dir), DAILY, run_ts, location)
+
+
+def reconcile_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily job: comparison, dated CSV snapshot, run-log entry; returns the summary."""
+    return job.run(spark, Tables(spark, base_dir), DAILY, _now(), _workspace(spark, "reconcile_run"))
+
+
+def reconcile_snapshot_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily comparison written as a dated CSV snapshot and read back as text."""
+    base = _workspace(spark, "reconcile_snapshot_csv")
+    summary = job.run(spark, Tables(spark, base_dir), DAILY, _now(), base).first()
+    return read_snapshot(spark, summary.location, reconcile_comparison(spark, base_dir).columns)
+
+
+def summary_run_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two daily runs (run dates 2024-03-01 and 2024-04-01) filed in one run log, read back."""
+    base = _workspace(spark, "summary_run_log")
+    tables = Tables(spark, base_dir)
+    first_ts = _now()
+    for as_of, run_ts in ((dt.date(2024, 3, 1), first_ts), (DAILY_AS_OF, first_ts + dt.timedelta(seconds=1))):
+        cfg = ReconcileConfig.trailing(DAILY.site_id, DAILY.company_group_id, as_of)
+        job.run(spark, tables, cfg, run_ts, base)
+    return read_log(spark, f"{base}/run_log")
+
+
+def reconcile_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the daily job reported on each run date from 2024-02-01 to 2024-04-01, logged per run date."""
+    log = f"{_workspace(spark, 'reconcile_daily_history')}/run_log"
+    return job.backfill(Tables(spark, base_dir), DAILY, dt.date(2024, 2, 1), DAILY_AS_OF, _now(), log)
+
+
+def late_data_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date of the daily window: rows and mismatches as seen on the run date and on final data."""
+    return job.late_data_effect(Tables(spark, base_dir), DAILY, dt.datetime.combine(DAILY_AS_OF, dt.time()))
+
+
+# --- breakdowns of the comparison -------------------------------------------------------------
+
+def mismatch_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.by_date(reconcile_comparison(spark, base_dir))
+
+
+def mismatch_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.by_channel(reconcile_comparison(spark, base_dir))
+
+
+def top_hotels_by_revenue_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.top_gaps(reconcile_comparison(spark, base_dir), 20)
+
+
+def one_sided_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.one_sided(reconcile_comparison(spark, base_dir))
+
+
+def brand_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.brand_conflicts(reconcile_comparison(spark, base_dir))
+
+
+def repeated_keys_per_side(spark: SparkSession, base_dir: str) -> DataFrame:
+    left, right = _sides(spark, base_dir)
+    return analysis.repeated_keys(left, "left").unionByName(analysis.repeated_keys(right, "right"))
+
+
+def daily_totals_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.daily_totals(*_sides(spark, base_dir))
+
+
+def feed_unknown_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.unknown_hotels(feed_prepared(spark, base_dir), Tables(spark, base_dir).hotels)
+
+
+def approx_distinct_hotels_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.distinct_hotels_per_day(*_sides(spark, base_dir))
+
+
+def approx_revenue_gap_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.gap_quantiles(reconcile_comparison(spark, base_dir))
+
+
+def comparison_audit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.audit_sample(reconcile_comparison(spark, base_dir), 0.01, seed=7)
+
+
+# --- warehouse and feed data quality ----------------------------------------------------------
+
+def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return join_star(t.hotel_facts, t.hotels, t.channels, t.sub_channels).select(
+        *t.hotel_facts.columns, "hotelCode", "countryCode", "hotelAttributes", "channelName", "subChannelName")
+
+
+def dropped_by_star_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.dropped_by_star_join(t.hotel_facts, t.hotels, t.channels, t.sub_channels)
+
+
+def sub_channel_owner_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.sub_channel_owner_conflicts(t.hotel_facts, t.sub_channels)
+
+
+def heavy_hitter_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.heavy_hitters(Tables(spark, base_dir).hotel_facts)
+
+
+def feed_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_rows(Tables(spark, base_dir).feed_rows)
+
+
+def fact_duplicate_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_rows(Tables(spark, base_dir).hotel_facts)
+
+
+def late_fact_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_facts(Tables(spark, base_dir).hotel_facts, 3)
+
+
+def late_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_feed(Tables(spark, base_dir).feed_rows, 3)
+
+
+def feed_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.coverage_gaps(Tables(spark, base_dir).feed_rows, *DATA_SPAN)
+
+
+def hotel_attribute_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.attribute_quality(Tables(spark, base_dir).hotels)
+
+
+def hotel_brand_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.brand_attributes(Tables(spark, base_dir).hotels)
+
+
+def label_canonical_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.label_map(Tables(spark, base_dir).feed_rows)
+
+
+def hotel_code_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.code_variants(t.feed_rows, t.hotels)
+
+
+def metric_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.metric_parse_audit(Tables(spark, base_dir).feed_rows)
+
+
+def warehouse_extended_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The warehouse report also grouped by funding source, weekend flag, market and strMarket."""
+    t = Tables(spark, base_dir)
+    weekend = F.when(F.dayofweek("date").isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
+    report = warehouse_report(
+        t.hotel_facts, t.hotels, t.channels, t.sub_channels, DAILY.company_group_id, DAILY.start, DAILY.end,
+        DAILY.warehouse_countries,
+        extra_fact_keys={"fundingSource": F.col("fundingSource"), "weekend": weekend},
+        extra_hotel_keys={"market": json_scalar("hotelAttributes", "$.enterprise.market"),
+                          "strMarket": json_scalar("hotelAttributes", "$.enterprise.strMarket")})
+    return report.select("date", "channelName", "subChannelName", "hotelCode", "brand", "fundingSource", "weekend",
+                         "market", "strMarket", "bookings", "roomNights", "revenue", "consumedRevenue")
+
+
+# --- report specs -----------------------------------------------------------------------------
+
+def spec_filter_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return specs.spec_check(Tables(spark, base_dir).report_specs)
+
+
+def spec_source_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return specs.source_names(t.report_specs, t.field_aliases)
+
+
+def report_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return specs.slices(Tables(spark, base_dir).report_specs, 7)
+
+
+def report_query_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spec 1 evaluated on the landed feed instead of the remote service."""
+    t = Tables(spark, base_dir)
+    spec = t.report_specs.where(F.col("spec_id") == 1).first()
+    cfg = specs.spec_config(spec)
+    return specs.report_query(t.feed_rows, spec.site_id, list(spec.fields), list(spec.dimensions),
+                              cfg.feed_filters, cfg.start, cfg.end)
+
+
+def warehouse_report_by_spec(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return specs.warehouse_report_by_spec(t.hotel_facts, t.hotels, t.channels, t.sub_channels, t.report_specs)
+
+
+def reconcile_all_specs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return specs.reconcile_specs(t, t.report_specs)
+
+
+def adaptive_slice_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adaptive slicing of site 4101's first quarter, aiming at 100,000 rows per request."""
+    start, end = DATA_SPAN
+    counts = specs.daily_row_counts(Tables(spark, base_dir).feed_rows, DAILY.site_id, start, end)
+    plan = specs.adaptive_slices(counts, start, end, 100_000)
+    return spark.createDataFrame(plan, "slice_index int, slice_start date, slice_end date, row_count bigint")
+
+
+# --- stored report responses ------------------------------------------------------------------
+
+def payload_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.payload_status(Tables(spark, base_dir).report_responses)
+
+
+def payload_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return payloads.payload_decode(t.report_responses, t.field_aliases)
+
+
+def payload_header_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return payloads.header_aliases(t.report_responses, t.field_aliases)
+
+
+def payload_shape_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.shape_errors(Tables(spark, base_dir).report_responses)
+
+
+def response_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.error_rates(Tables(spark, base_dir).report_responses)
+
+
+def payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land all stored responses into a clean feed table with quarantine; the clean table read back."""
+    t = Tables(spark, base_dir)
+    store = CommitLog(spark, _workspace(spark, "payload_ingest"))
+    ingest_plan.ingest(t.report_responses, t.field_aliases, store, CommitLog.new_run())
+    return ingest_plan.landed(store)
