@@ -25,4 +25,4 @@ flagged AS (
            CAST(CASE WHEN abs(bookings_diff) < 0.01 AND abs(roomNights_diff) < 0.01 AND abs(revenue_diff) < 0.01
                      THEN 0 ELSE 1 END AS INTEGER) AS hasDiff
     FROM comparison
-)
+),
