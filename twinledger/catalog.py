@@ -327,3 +327,70 @@ def payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     store = CommitLog(spark, _workspace(spark, "payload_ingest"))
     ingest_plan.ingest(t.report_responses, t.field_aliases, store, CommitLog.new_run())
     return ingest_plan.landed(store)
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+def _stream_store(spark: SparkSession, job_name: str) -> tuple[str, CommitLog]:
+    base = _workspace(spark, job_name)
+    return base, CommitLog(spark, f"{base}/out")
+
+
+def streaming_fact_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running fact totals maintained from a stream of loads; the final totals read back."""
+    from twinledger.streaming import facts as sfacts
+    from twinledger.streaming.runner import latest, run_available, update_log
+    from twinledger.sources.tables import stream_table
+    base, store = _stream_store(spark, "streaming_fact_totals")
+    totals = sfacts.fact_totals(stream_table(spark, base_dir, "hotel_facts"))
+    run_available(totals, f"{base}/checkpoint", "fact_totals", "update", update_log(store))
+    return latest(store, totals.schema, sfacts.FACT_KEYS)
+
+
+def streaming_on_time_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tenant and day, totals of loads within a week of their day; later loads counted as dropped."""
+    from twinledger.streaming import facts as sfacts
+    from twinledger.streaming.runner import latest, run_available, update_log
+    from twinledger.sources.tables import stream_table
+    base, store = _stream_store(spark, "streaming_on_time_totals")
+    source = stream_table(spark, base_dir, "hotel_facts")
+    totals = sfacts.on_time_totals(source)
+    run_available(totals, f"{base}/checkpoint_on_time", "on_time_totals", "update", update_log(store, "on_time"))
+    dropped = sfacts.dropped_loads(stream_table(spark, base_dir, "hotel_facts"))
+    run_available(dropped, f"{base}/checkpoint_dropped", "dropped_loads", "append", path=f"{base}/dropped")
+    final_totals = latest(store, totals.schema, ("siteCompanyGroupId", "date", "cutoff"), "on_time")
+    return sfacts.combine_on_time(final_totals, spark.read.schema(dropped.schema).parquet(f"{base}/dropped"))
+
+
+def streaming_late_fact_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for facts loaded more than three days late, appended exactly once to an alert sink."""
+    from twinledger.streaming import facts as sfacts
+    from twinledger.streaming.runner import run_available
+    from twinledger.sources.tables import stream_table
+    base = _workspace(spark, "streaming_late_fact_alerts")
+    alerts = sfacts.late_alerts(stream_table(spark, base_dir, "hotel_facts"), 3)
+    run_available(alerts, f"{base}/checkpoint", "late_fact_alerts", "append", path=f"{base}/alerts")
+    return spark.read.schema(alerts.schema).parquet(f"{base}/alerts")
+
+
+def streaming_feed_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running per-site, per-day totals of landed report rows and their readable revenue."""
+    from twinledger.streaming import feed as sfeed
+    from twinledger.streaming.runner import latest, run_available, update_log
+    from twinledger.sources.tables import stream_table
+    base, store = _stream_store(spark, "streaming_feed_daily_totals")
+    totals = sfeed.feed_daily_totals(stream_table(spark, base_dir, "feed_rows"))
+    run_available(totals, f"{base}/checkpoint", "feed_daily_totals", "update", update_log(store))
+    return latest(store, totals.schema, ("site_id", "report_date"))
+
+
+def streaming_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored responses landed continuously with the batch ingest's validation and quarantine."""
+    from twinledger.streaming import feed as sfeed
+    from twinledger.streaming.runner import run_available
+    from twinledger.sources.tables import stream_table
+    base, store = _stream_store(spark, "streaming_payload_ingest")
+    aliases = Tables(spark, base_dir).field_aliases
+    responses = stream_table(spark, base_dir, "report_responses")
+    run_available(responses, f"{base}/checkpoint", "payload_ingest", "append", sfeed.ingest_batches(aliases, store))
+    return ingest_plan.landed(store)
