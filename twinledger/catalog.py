@@ -394,3 +394,109 @@ def streaming_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     responses = stream_table(spark, base_dir, "report_responses")
     run_available(responses, f"{base}/checkpoint", "payload_ingest", "append", sfeed.ingest_batches(aliases, store))
     return ingest_plan.landed(store)
+
+
+# --- incremental maintenance ------------------------------------------------------------------
+
+WAREHOUSE_MERGE_KEYS = ["siteCompanyGroupId", "countryCode", "date", "channelName", "subChannelName", "hotelCode",
+                        "brand"]
+WAREHOUSE_MERGE_MEASURES = ["bookings", "roomNights", "revenue", "consumedRevenue"]
+FEED_MERGE_KEYS = ["site_id", "hotel_country", "channel", "date", "hotelCode", "brand", "channelName",
+                   "subChannelName"]
+
+
+def _day_bounds(col: str, day: dt.date):
+    start = dt.datetime.combine(day, dt.time())
+    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(start + dt.timedelta(days=1)))
+
+
+def warehouse_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A warehouse aggregate kept current by merging each load day's facts into it.
+
+    The sums of every load day are computed in one job (facts grouped by load day as well) and
+    then committed as one batch per load day, in order.
+    """
+    from twinledger.plans import incremental
+    t = Tables(spark, base_dir)
+    store = CommitLog(spark, _workspace(spark, "warehouse_daily_merge"))
+    deltas = warehouse_report(t.hotel_facts, t.hotels, t.channels, t.sub_channels, None, None, None, countries=(),
+                              extra_fact_keys={"siteCompanyGroupId": F.col("siteCompanyGroupId"),
+                                               "load_day": F.to_date("loadedAt")},
+                              extra_hotel_keys={"countryCode": F.col("countryCode")})
+    schema = deltas.select(*WAREHOUSE_MERGE_KEYS, *WAREHOUSE_MERGE_MEASURES).schema
+
+    def target() -> DataFrame:
+        return incremental.merged_sums(store, schema, WAREHOUSE_MERGE_KEYS, WAREHOUSE_MERGE_MEASURES)
+
+    incremental.stage_and_commit(store, schema, deltas, F.col("load_day"), compact=target)
+    return target()
+
+
+def feed_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A cleaned feed aggregate kept current by merging each fetch day's rows into it.
+
+    The sums of every fetch day are computed in one job and committed one fetch day at a time.
+    """
+    from twinledger.plans import incremental
+    from twinledger.operators.prepare import clean_feed
+    t = Tables(spark, base_dir)
+    store = CommitLog(spark, _workspace(spark, "feed_daily_merge"))
+    # Cleaning only: no site, window or report filter and no excluded channel.
+    cleaning = ReconcileConfig(0, 0, DAILY.start, DAILY.end, excluded_channel="\u0000")
+    rows = t.feed_rows.withColumn("load_day", F.to_date("fetched_at"))
+    cleaned = clean_feed(rows, cleaning, carry=("site_id", "hotel_country", "channel", "load_day"))
+    deltas = regroup(cleaned, FEED_MERGE_KEYS + ["load_day"], METRICS)
+    schema = deltas.select(*FEED_MERGE_KEYS, *METRICS).schema
+
+    def target() -> DataFrame:
+        return incremental.merged_sums(store, schema, FEED_MERGE_KEYS, list(METRICS))
+
+    incremental.stage_and_commit(store, schema, deltas, F.col("load_day"), compact=target)
+    return target()
+
+
+def comparison_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A date-partitioned comparison for 2024-01-01..2024-03-31 where each arrival day recomputes
+    only the dates its feed rows and fact loads touch."""
+    from twinledger.plans import incremental
+    from twinledger.operators.prepare import prepare_feed as feed_side
+    t = Tables(spark, base_dir)
+    store = CommitLog(spark, _workspace(spark, "comparison_upsert"))
+    cfg = DAILY.with_window(*DATA_SPAN)
+    feed = t.feed_rows.where(F.col("site_id") == cfg.site_id)
+    facts = t.hotel_facts.where(F.col("siteCompanyGroupId") == cfg.company_group_id)
+    touched_by_day = {}
+    arrivals = (feed.select(F.to_date("fetched_at").alias("day"), F.col("report_date").alias("d"))
+                .unionByName(facts.select(F.to_date("loadedAt").alias("day"), F.date_format("date", "yyyy-MM-dd").alias("d")))
+                .where(F.col("d").between(cfg.start.isoformat(), cfg.end.isoformat()))
+                .groupBy("day").agg(F.array_sort(F.collect_set("d")).alias("dates")))
+    for r in arrivals.collect():
+        touched_by_day[r.day] = list(r.dates)
+
+    def batch_rows(day: dt.date) -> DataFrame:
+        touched = touched_by_day.get(day, [])
+        end = F.lit(dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1))
+        seen_feed = feed.where((F.col("fetched_at") < end) & F.col("report_date").isin(touched))
+        seen_facts = facts.where((F.col("loadedAt") < end)
+                                 & F.col("date").isin([dt.date.fromisoformat(d) for d in touched]))
+        return reconcile(feed_side(seen_feed, cfg),
+                         prepare_warehouse(seen_facts, t.hotels, t.channels, t.sub_channels, cfg))
+
+    schema = reconcile_comparison(spark, base_dir).schema
+    incremental.run_batches(store, schema, sorted(touched_by_day), batch_rows, partition_by="date")
+    return incremental.latest_per_day(store, schema, "date")
+
+
+# --- learned checks ---------------------------------------------------------------------------
+
+def mismatch_anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged hotel-days of the daily comparison ranked by how unusual their revenue gap is."""
+    from twinledger.operators.learning import anomaly_scores
+    return anomaly_scores(reconcile_comparison(spark, base_dir))
+
+
+def brand_spelling_matcher(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposed mapping from feed brand spellings to warehouse brands, learned from shared hotels."""
+    from twinledger.operators.learning import brand_spelling_map
+    t = Tables(spark, base_dir)
+    return brand_spelling_map(t.feed_rows, t.hotels)

@@ -56,9 +56,13 @@ def select_feed(feed_rows: DataFrame, cfg: ReconcileConfig) -> DataFrame:
     )
 
 
-def clean_feed(rows: DataFrame, cfg: ReconcileConfig) -> DataFrame:
-    """Rename, fold case, strip hyphens, drop the excluded channel, rewrite labels, fill keys, parse."""
+def clean_feed(rows: DataFrame, cfg: ReconcileConfig, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rename, fold case, strip hyphens, drop the excluded channel, rewrite labels, fill keys, parse.
+
+    ``carry`` names input columns passed through unchanged.
+    """
     df = conform(rows).select(
+        *carry,
         "date",
         strip_chars("hotelCode", "-").alias("hotelCode"),
         "brand",
