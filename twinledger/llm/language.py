@@ -13,7 +13,7 @@ from twinledger.llm import text as hashing
 from twinledger.llm.boosting import sample
 
 #: Labelled documents that the counts come from, at most.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 #: Length of the longest n-gram, in letters.
 LONGEST = 4
 #: A word or n-gram is known once it was seen this often.
@@ -52,7 +52,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words (size 0) and n-grams by language."""
     for batch in batches:
         langs = np.array(batch.column(1).to_pylist(), dtype=object)
-        for first, end, _, _ in hashing.slices(batch.column(0)):
+        for first, end, _, _ in hashing.slices(batch.column(0), 1 << 21):
             units, bounds = _letters(batch.column(0)[first:end].to_pylist())
             starts, ends = hashing.edges(_in_word(units), bounds)
             hashed = hashing.mix(units)

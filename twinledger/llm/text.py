@@ -7,6 +7,7 @@ Hashes are 64 bits wide and the same in every process, and a null text counts as
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, size: int = SLICE_BYTES
+           ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows: first row, end row, bytes and each row's offsets."""
     column = column.cast(pa.large_string())
     n = len(column)
@@ -47,19 +49,17 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
     units = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        end = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1)
+        end = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
         yield first, end, units[ends[first]:ends[end]], ends[first:end + 1] - ends[first]
         first = end
 
 
-def _powers(factor: int, size: int) -> np.ndarray:
-    powers = np.full(size, factor, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers)
-
-
-_FACTOR = 0x2545F4914F6CDD1D
-_UP, _DOWN = (_powers(x, SLICE_BYTES + 1) for x in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising powers of a fixed odd number, and of its inverse, for up to ``2**bits`` places."""
+    factor = 0x2545F4914F6CDD1D
+    return tuple(np.cumprod(np.concatenate(([1], np.full((1 << bits) - 1, x, np.uint64))),
+                            dtype=np.uint64) for x in (factor, pow(factor, -1, 1 << 64)))
 
 
 def run_hashes(hashed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -68,8 +68,7 @@ def run_hashes(hashed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     Running sums of powers give each run's own polynomial, shifted to where the run begins.
     """
     n = len(hashed)
-    up, down = (_UP, _DOWN) if n < len(_UP) else (
-        _powers(x, n + 1) for x in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    up, down = _powers(max(n.bit_length(), SLICE_BYTES.bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(hashed * up[:n], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
