@@ -134,20 +134,20 @@ def _scores(langs: list[str], tables: list[tuple[np.ndarray, np.ndarray]]):
     return scored
 
 
-def language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Predict the language of each row of ``docs``, which has ``doc_id`` and ``text``.
+def language(docs: DataFrame, labelled: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Predict the language of each row of ``docs``, which has ``text`` and the columns ``keep``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a null in either of the last two are
     left out, and at most about TRAINING_ROWS are used, chosen by a hash. Every word of a text adds
     its log frequency in each language. A word that isn't known adds the mean of its known n-grams
-    of four letters, or of three, two or one where none is known. Returns ``doc_id``, ``lang_pred``
+    of four letters, or of three, two or one where none is known. Returns ``keep``, ``lang_pred``
     (``und`` for a null text or one without letters) and ``score``, the probability of that
     language, or 0.
     """
     train = sample(labelled.where("text is not null and lang is not null"), "doc_id", TRAINING_ROWS)
     langs, tables = learned_tables(train)
-    return docs.select("doc_id", "text").mapInArrow(
-        _scores(langs, tables), "doc_id long, lang_pred string, score double")
+    schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(_scores(langs, tables), schema)
 
 
 def held_out(key: str):

@@ -37,6 +37,16 @@ _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
+def in_word(units: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to a word."""
+    return _IN_WORD[units]
+
+
+def byte_hashes(units: np.ndarray) -> np.ndarray:
+    """Hash of each byte, equal for A-Z and a-z."""
+    return _BYTE_HASH[units]
+
+
 def slices(column: pa.Array, size: int = SLICE_BYTES
            ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows: first row, end row, bytes and each row's offsets."""
