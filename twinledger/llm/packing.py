@@ -99,25 +99,33 @@ def packed(lengths: list[int]) -> tuple[list[list[tuple[int, int, int]]], list[t
         used = need > 0
         for _ in range(min(int(times[k]), *(len(levels[i]) // need[i] for i in np.flatnonzero(used)))):
             planned.append([levels[i].pop() for i in np.flatnonzero(used) for _ in range(need[i])])
-    rest = [x for level in levels for x in level]
-    current: list[tuple[int, int, int]] = []
-    for window in itertools.chain(planned, itertools.repeat([])):
-        if not window and not rest:
-            break
-        current, room = window, WINDOW - sum(n for _, _, n in window)
-        while room and (rest or planned and window is not planned[-1]):
-            if not rest:
-                rest += planned.pop()
-                continue
+    rest, k = [x for level in levels for x in level], 0
+
+    def fill(window: list[tuple[int, int, int]], room: int) -> int:
+        while room and rest:
             d, start, n = rest.pop()
-            current.append((d, start, min(n, room)))
+            window.append((d, start, min(n, room)))
             if n > room:
                 rest.append((d, start + room, n - room))
             room -= min(n, room)
-        if not room:
-            windows.append(current)
-            current = []
-    return windows, current
+        return room
+
+    while k < len(planned):
+        window, k = planned[k], k + 1
+        room = fill(window, WINDOW - sum(n for _, _, n in window))
+        while room and k < len(planned):
+            # nothing is left to fill gaps with, so the last combination is taken apart
+            rest += planned.pop()
+            room = fill(window, room)
+        if room:
+            rest += window
+        else:
+            windows.append(window)
+    while True:
+        window = []
+        if fill(window, WINDOW):
+            return windows, window
+        windows.append(window)
 
 
 def _rows(path: str, keep: int):

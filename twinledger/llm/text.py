@@ -68,8 +68,12 @@ def slices(column: pa.Array, size: int = SLICE_BYTES
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Rising powers of a fixed odd number, and of its inverse, for up to ``2**bits`` places."""
     factor = 0x2545F4914F6CDD1D
-    return tuple(np.cumprod(np.concatenate(([1], np.full((1 << bits) - 1, x, np.uint64))),
-                            dtype=np.uint64) for x in (factor, pow(factor, -1, 1 << 64)))
+    found = []
+    for base in (factor, pow(factor, -1, 1 << 64)):
+        steps = np.full(1 << bits, base, np.uint64)
+        steps[0] = 1
+        found.append(np.cumprod(steps, dtype=np.uint64))
+    return tuple(found)
 
 
 def run_hashes(hashed: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -117,7 +121,7 @@ def shingles(units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         whole[at[1:][counts > k] - 1 - k] = False
     for row in np.flatnonzero((counts > 0) & (counts <= last)):
         own = hashed[at[row]:at[row + 1]]
-        total[at[row]] = np.add.reduce(own * _PLACES[:len(own)]) + _PLACES[-len(own)]
+        total[at[row]] = np.add.reduce(np.append(own * _PLACES[:len(own)], _PLACES[-len(own)]))
         whole[at[row]] = True
     total = mix(total[whole])
     sizes = np.where(counts <= last, np.minimum(counts, 1), counts - last)
