@@ -11,8 +11,12 @@ from twinledger.llm.boosting import boosted_scores, sample
 
 #: Labelled documents that the model learns from, at most.
 TRAINING_ROWS = 20_000
-#: Words of the learned lexicon, at most.
+#: Entries of the learned lexicon, at most.
 LEXICON_WORDS = 200
+#: Lengths at which the start of a longer word can be an entry, for insults that take endings.
+STEMS = (5, 7)
+#: Evidence that an entry needs: documents labelled 1 that have it, times the log of its excess there.
+EVIDENCE = 20
 #: Words that address the reader, in the languages of the corpus.
 SECOND_PERSON = ("you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "tu",
                  "te", "toi", "ton", "vous", "votre", "tú", "ti", "usted", "ustedes", "vosotros")
@@ -25,14 +29,18 @@ def _words(text: Column) -> Column:
 
 
 def learned_lexicon(train: DataFrame) -> list[str]:
-    """Words that are much more common in documents labelled 1 than in the others."""
+    """Words and stems that are much more common in documents labelled 1 than in the others."""
     totals = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     ones, zeros = totals.get(1, 0), totals.get(0, 0)
-    counts = (train.select("label", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    own = F.array_distinct(_words(F.col("text")))
+    entries = F.array_distinct(F.concat(own, *[
+        F.transform(F.filter(own, lambda w: F.length(w) > n), lambda w: F.concat(F.left(w, F.lit(n)), F.lit("-")))
+        for n in STEMS]))
+    counts = (train.select("label", F.explode(entries).alias("word"))
               .where("word <> ''").groupBy("word")
               .agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")))
     gain = F.log((F.col("a") + 0.5) / (ones + 1)) - F.log((F.col("b") + 0.5) / (zeros + 1))
-    found = (counts.where((F.col("a") >= 3) & (gain > math.log(4)))
+    found = (counts.where((F.col("a") * gain > EVIDENCE) & (gain > math.log(4)))
              .orderBy((F.col("a") * gain).desc(), "word").limit(LEXICON_WORDS))
     return [r["word"] for r in found.collect()]
 
@@ -42,8 +50,15 @@ def with_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     words = F.col("_words")
 
+    whole = [w for w in lexicon if not w.endswith("-")]
+    stems = {n: [w[:-1] for w in lexicon if w.endswith("-") and len(w) == n + 1] for n in STEMS}
+
     def insult(word: Column) -> Column:
-        return word.isin(lexicon) if lexicon else F.lit(False)
+        found = word.isin(whole) if whole else F.lit(False)
+        for n, own in stems.items():
+            if own:
+                found = found | ((F.length(word) > n) & F.left(word, F.lit(n)).isin(own))
+        return found
 
     hits = F.filter(words, lambda w: insult(w))
     aimed = F.filter(words, lambda w, i: insult(w) & F.exists(
