@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from twinledger import catalog
 from twinledger.config import ReconcileConfig
 from twinledger.plans import job, specs
+from twinledger.sources import sinks
 from twinledger.sources.payloads import payload_status
 from twinledger.sources.tables import Tables
 
@@ -131,3 +132,14 @@ def test_flagship_plan_has_no_python_and_pushes_date_filter(spark, medium_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "GreaterThanOrEqual(date,2024-03-02)" in plan
     assert "GreaterThanOrEqual(report_date,2024-03-02)" in plan
+
+
+def test_snapshot_keeps_line_breaks_and_replaces_old_rows(spark, scratch):
+    # made-up labels with every character that CSV has to quote
+    df = spark.createDataFrame([("a\nb", 'say "x", y'), ("c", "d")], "one string, two string")
+    run_ts = dt.datetime(2024, 4, 1, 6, 0)
+    location = sinks.write_snapshot(df, scratch, run_ts)
+    assert sorted(map(tuple, sinks.read_snapshot(spark, location, df.columns).collect())) == sorted(
+        map(tuple, df.collect()))
+    assert sinks.write_snapshot(df.limit(0), scratch, run_ts) == location
+    assert sinks.read_snapshot(spark, location, df.columns).count() == 0

@@ -10,19 +10,9 @@ from pyspark.sql import functions as F
 SMALL_DIMENSION_ROWS = 100_000
 
 
-_proven_small: set[tuple[int, int]] = set()
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after a bounded count shows it has at most ``max_rows`` rows.
-
-    A plan proven small once in this session is not counted again.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key in _proven_small or df.limit(max_rows + 1).count() <= max_rows:
-        _proven_small.add(key)
-        return F.broadcast(df)
-    return df
+    """Mark ``df`` for broadcast only after a bounded count shows it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def hotel_dimension(hotels: DataFrame, *columns: str) -> DataFrame:
