@@ -21,11 +21,12 @@ from twinledger.operators.align import mismatches, reconcile
 from twinledger.operators.prepare import FEED_KEYS, METRICS, prepare_warehouse, warehouse_report
 from twinledger.operators.aggregate import regroup
 from twinledger.operators.star import star_join as join_star
-from twinledger.plans import compare, ingest as ingest_plan, job, specs
+from twinledger.plans import compare, incremental, ingest as ingest_plan, job, specs
 from twinledger.sources import payloads
 from twinledger.sources.commit_log import CommitLog
 from twinledger.sources.sinks import read_log, read_snapshot
-from twinledger.sources.tables import Tables
+from twinledger.sources.tables import Tables, stream_table
+from twinledger.streaming import facts as sfacts, feed as sfeed, runner
 from twinledger.session import shared_dir
 from twinledger.functions.json_attrs import json_scalar
 
@@ -39,8 +40,9 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def _workspace(spark: SparkSession, job_name: str) -> str:
-    return f"{shared_dir(spark)}/twinledger/{job_name}/{uuid.uuid4().hex[:12]}"
+def _workspace(spark: SparkSession, job_name: str, output: str | None = None) -> str:
+    """The folder a job writes to: ``output``, where a later call resumes, or else a new one."""
+    return output or f"{shared_dir(spark)}/twinledger/{job_name}/{uuid.uuid4().hex[:12]}"
 
 
 def _sides(spark: SparkSession, base_dir: str, cfg: ReconcileConfig = DAILY) -> tuple[DataFrame, DataFrame]:
@@ -321,170 +323,77 @@ def response_error_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.error_rates(Tables(spark, base_dir).report_responses)
 
 
-def payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land all stored responses into a clean feed table with quarantine; the clean table read back."""
+def payload_ingest(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Land all stored responses into a clean feed table with quarantine; the clean table read back.
+
+    This job and those below write to the folder ``output`` and resume there when called again.
+    """
     t = Tables(spark, base_dir)
-    store = CommitLog(spark, _workspace(spark, "payload_ingest"))
+    store = CommitLog(spark, _workspace(spark, "payload_ingest", output))
     ingest_plan.ingest(t.report_responses, t.field_aliases, store, CommitLog.new_run())
     return ingest_plan.landed(store)
 
 
 # --- streaming --------------------------------------------------------------------------------
 
-def _stream_store(spark: SparkSession, job_name: str) -> tuple[str, CommitLog]:
-    base = _workspace(spark, job_name)
-    return base, CommitLog(spark, f"{base}/out")
+def streaming_fact_totals(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Running fact totals maintained from a stream of loads; the totals so far read back."""
+    return runner.run_sums(stream_table(spark, base_dir, "hotel_facts"),
+                           _workspace(spark, "streaming_fact_totals", output), "fact_totals",
+                           sfacts.fact_totals, sfacts.FACT_KEYS)
 
 
-def streaming_fact_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running fact totals maintained from a stream of loads; the final totals read back."""
-    from twinledger.streaming import facts as sfacts
-    from twinledger.streaming.runner import latest, run_available, update_log
-    from twinledger.sources.tables import stream_table
-    base, store = _stream_store(spark, "streaming_fact_totals")
-    totals = sfacts.fact_totals(stream_table(spark, base_dir, "hotel_facts"))
-    run_available(totals, f"{base}/checkpoint", "fact_totals", "update", update_log(store))
-    return latest(store, totals.schema, sfacts.FACT_KEYS)
+def streaming_on_time_totals(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Per tenant and day, totals of loads within a week of their day; later loads counted as dropped."""
+    return runner.run_sums(stream_table(spark, base_dir, "hotel_facts"),
+                           _workspace(spark, "streaming_on_time_totals", output), "on_time_totals",
+                           sfacts.on_time_totals, sfacts.DAY_KEYS)
 
 
-def streaming_on_time_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per tenant and day, totals of loads within a week of their day; later loads counted as dropped."""
-    from twinledger.streaming import facts as sfacts
-    from twinledger.streaming.runner import latest, run_available, update_log
-    from twinledger.sources.tables import stream_table
-    base, store = _stream_store(spark, "streaming_on_time_totals")
-    source = stream_table(spark, base_dir, "hotel_facts")
-    totals = sfacts.on_time_totals(source)
-    run_available(totals, f"{base}/checkpoint_on_time", "on_time_totals", "update", update_log(store, "on_time"))
-    dropped = sfacts.dropped_loads(stream_table(spark, base_dir, "hotel_facts"))
-    run_available(dropped, f"{base}/checkpoint_dropped", "dropped_loads", "append", path=f"{base}/dropped")
-    final_totals = latest(store, totals.schema, ("siteCompanyGroupId", "date", "cutoff"), "on_time")
-    return sfacts.combine_on_time(final_totals, spark.read.schema(dropped.schema).parquet(f"{base}/dropped"))
-
-
-def streaming_late_fact_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_late_fact_alerts(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Alerts for facts loaded more than three days late, appended exactly once to an alert sink."""
-    from twinledger.streaming import facts as sfacts
-    from twinledger.streaming.runner import run_available
-    from twinledger.sources.tables import stream_table
-    base = _workspace(spark, "streaming_late_fact_alerts")
+    base = _workspace(spark, "streaming_late_fact_alerts", output)
     alerts = sfacts.late_alerts(stream_table(spark, base_dir, "hotel_facts"), 3)
-    run_available(alerts, f"{base}/checkpoint", "late_fact_alerts", "append", path=f"{base}/alerts")
+    runner.run_available(alerts, f"{base}/checkpoint", "late_fact_alerts", "append", path=f"{base}/alerts")
     return spark.read.schema(alerts.schema).parquet(f"{base}/alerts")
 
 
-def streaming_feed_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_feed_daily_totals(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Running per-site, per-day totals of landed report rows and their readable revenue."""
-    from twinledger.streaming import feed as sfeed
-    from twinledger.streaming.runner import latest, run_available, update_log
-    from twinledger.sources.tables import stream_table
-    base, store = _stream_store(spark, "streaming_feed_daily_totals")
-    totals = sfeed.feed_daily_totals(stream_table(spark, base_dir, "feed_rows"))
-    run_available(totals, f"{base}/checkpoint", "feed_daily_totals", "update", update_log(store))
-    return latest(store, totals.schema, ("site_id", "report_date"))
+    return runner.run_sums(stream_table(spark, base_dir, "feed_rows"),
+                           _workspace(spark, "streaming_feed_daily_totals", output), "feed_daily_totals",
+                           sfeed.feed_daily_totals, ("site_id", "report_date"))
 
 
-def streaming_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_payload_ingest(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Stored responses landed continuously with the batch ingest's validation and quarantine."""
-    from twinledger.streaming import feed as sfeed
-    from twinledger.streaming.runner import run_available
-    from twinledger.sources.tables import stream_table
-    base, store = _stream_store(spark, "streaming_payload_ingest")
+    base = _workspace(spark, "streaming_payload_ingest", output)
+    store = CommitLog(spark, f"{base}/out")
     aliases = Tables(spark, base_dir).field_aliases
-    responses = stream_table(spark, base_dir, "report_responses")
-    run_available(responses, f"{base}/checkpoint", "payload_ingest", "append", sfeed.ingest_batches(aliases, store))
+    runner.run_available(stream_table(spark, base_dir, "report_responses"), f"{base}/checkpoint", "payload_ingest",
+                         "append", sfeed.ingest_batches(aliases, store))
     return ingest_plan.landed(store)
 
 
 # --- incremental maintenance ------------------------------------------------------------------
 
-WAREHOUSE_MERGE_KEYS = ["siteCompanyGroupId", "countryCode", "date", "channelName", "subChannelName", "hotelCode",
-                        "brand"]
-WAREHOUSE_MERGE_MEASURES = ["bookings", "roomNights", "revenue", "consumedRevenue"]
-FEED_MERGE_KEYS = ["site_id", "hotel_country", "channel", "date", "hotelCode", "brand", "channelName",
-                   "subChannelName"]
-
+def warehouse_daily_merge(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """A warehouse aggregate kept current by merging each load day's facts into it."""
+    return incremental.merge_warehouse(Tables(spark, base_dir), _workspace(spark, "warehouse_daily_merge", output))
 
-def _day_bounds(col: str, day: dt.date):
-    start = dt.datetime.combine(day, dt.time())
-    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(start + dt.timedelta(days=1)))
-
-
-def warehouse_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A warehouse aggregate kept current by merging each load day's facts into it.
-
-    The sums of every load day are computed in one job (facts grouped by load day as well) and
-    then committed as one batch per load day, in order.
-    """
-    from twinledger.plans import incremental
-    t = Tables(spark, base_dir)
-    store = CommitLog(spark, _workspace(spark, "warehouse_daily_merge"))
-    deltas = warehouse_report(t.hotel_facts, t.hotels, t.channels, t.sub_channels, None, None, None, countries=(),
-                              extra_fact_keys={"siteCompanyGroupId": F.col("siteCompanyGroupId"),
-                                               "load_day": F.to_date("loadedAt")},
-                              extra_hotel_keys={"countryCode": F.col("countryCode")})
-    schema = deltas.select(*WAREHOUSE_MERGE_KEYS, *WAREHOUSE_MERGE_MEASURES).schema
 
-    def target() -> DataFrame:
-        return incremental.merged_sums(store, schema, WAREHOUSE_MERGE_KEYS, WAREHOUSE_MERGE_MEASURES)
-
-    incremental.stage_and_commit(store, schema, deltas, F.col("load_day"), compact=target)
-    return target()
-
-
-def feed_daily_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A cleaned feed aggregate kept current by merging each fetch day's rows into it.
-
-    The sums of every fetch day are computed in one job and committed one fetch day at a time.
-    """
-    from twinledger.plans import incremental
-    from twinledger.operators.prepare import clean_feed
-    t = Tables(spark, base_dir)
-    store = CommitLog(spark, _workspace(spark, "feed_daily_merge"))
-    # Cleaning only: no site, window or report filter and no excluded channel.
+def feed_daily_merge(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """A cleaned feed aggregate kept current by merging each fetch day's rows into it."""
+    # no channel has this name, so none is excluded
     cleaning = ReconcileConfig(0, 0, DAILY.start, DAILY.end, excluded_channel="\u0000")
-    rows = t.feed_rows.withColumn("load_day", F.to_date("fetched_at"))
-    cleaned = clean_feed(rows, cleaning, carry=("site_id", "hotel_country", "channel", "load_day"))
-    deltas = regroup(cleaned, FEED_MERGE_KEYS + ["load_day"], METRICS)
-    schema = deltas.select(*FEED_MERGE_KEYS, *METRICS).schema
-
-    def target() -> DataFrame:
-        return incremental.merged_sums(store, schema, FEED_MERGE_KEYS, list(METRICS))
+    return incremental.merge_feed(Tables(spark, base_dir), _workspace(spark, "feed_daily_merge", output), cleaning)
 
-    incremental.stage_and_commit(store, schema, deltas, F.col("load_day"), compact=target)
-    return target()
 
-
-def comparison_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A date-partitioned comparison for 2024-01-01..2024-03-31 where each arrival day recomputes
-    only the dates its feed rows and fact loads touch."""
-    from twinledger.plans import incremental
-    from twinledger.operators.prepare import prepare_feed as feed_side
-    t = Tables(spark, base_dir)
-    store = CommitLog(spark, _workspace(spark, "comparison_upsert"))
-    cfg = DAILY.with_window(*DATA_SPAN)
-    feed = t.feed_rows.where(F.col("site_id") == cfg.site_id)
-    facts = t.hotel_facts.where(F.col("siteCompanyGroupId") == cfg.company_group_id)
-    touched_by_day = {}
-    arrivals = (feed.select(F.to_date("fetched_at").alias("day"), F.col("report_date").alias("d"))
-                .unionByName(facts.select(F.to_date("loadedAt").alias("day"), F.date_format("date", "yyyy-MM-dd").alias("d")))
-                .where(F.col("d").between(cfg.start.isoformat(), cfg.end.isoformat()))
-                .groupBy("day").agg(F.array_sort(F.collect_set("d")).alias("dates")))
-    for r in arrivals.collect():
-        touched_by_day[r.day] = list(r.dates)
-
-    def batch_rows(day: dt.date) -> DataFrame:
-        touched = touched_by_day.get(day, [])
-        end = F.lit(dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1))
-        seen_feed = feed.where((F.col("fetched_at") < end) & F.col("report_date").isin(touched))
-        seen_facts = facts.where((F.col("loadedAt") < end)
-                                 & F.col("date").isin([dt.date.fromisoformat(d) for d in touched]))
-        return reconcile(feed_side(seen_feed, cfg),
-                         prepare_warehouse(seen_facts, t.hotels, t.channels, t.sub_channels, cfg))
-
-    schema = reconcile_comparison(spark, base_dir).schema
-    incremental.run_batches(store, schema, sorted(touched_by_day), batch_rows, partition_by="date")
-    return incremental.latest_per_day(store, schema, "date")
+def comparison_upsert(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """A date-partitioned comparison of the whole span where each arrival day replaces only the dates
+    that its feed rows and fact loads touch."""
+    return incremental.upsert_comparison(Tables(spark, base_dir), DAILY.with_window(*DATA_SPAN),
+                                         _workspace(spark, "comparison_upsert", output))
 
 
 # --- learned checks ---------------------------------------------------------------------------

@@ -10,9 +10,21 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def parsed(col: Column | str) -> Column:
+    """JSON text as a variant; null when it is null, invalid or followed by anything else.
+
+    The parser stops behind the first value, so the text is parsed as the first of two members of an
+    array. The second one is only reached when nothing else follows the text.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit('\n,"end"]')))
+    whole = ((F.try_variant_get(both, "$[1]", "string") == "end")
+             & F.try_variant_get(both, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def json_value(col: Column | str, path: str) -> Column:
     """The value at ``path`` as a variant; null when the text is null, invalid or lacks the path."""
-    return F.try_variant_get(F.try_parse_json(_c(col)), path, "variant")
+    return F.try_variant_get(parsed(col), path, "variant")
 
 
 def is_scalar(value: Column) -> Column:
@@ -34,7 +46,7 @@ def json_scalar(col: Column | str, path: str, default: str | None = "") -> Colum
 def json_state(col: Column | str, path: str) -> Column:
     """Classify the value at ``path``: null_text, invalid, absent, json_null, not_scalar, padded, scalar."""
     c = _c(col)
-    doc = F.try_parse_json(c)
+    doc = parsed(c)
     value = F.try_variant_get(doc, path, "variant")
     kind = F.schema_of_variant(value)
     text = value.cast("string")

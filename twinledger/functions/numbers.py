@@ -15,6 +15,9 @@ METRIC_TYPE = DecimalType(18, 4)
 # A plain decimal literal: optional sign, digits, optional point followed by digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
+# What counts as a number where metrics are doubles: also ``.5``, ``5.`` and exponents.
+FLOATING = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -26,13 +29,14 @@ def is_plain_number(col: Column | str) -> Column:
 
 
 def to_number(col: Column | str, dtype: DataType = METRIC_TYPE) -> Column:
-    """Read report text as a number; anything that is not a plain literal becomes null.
+    """Read report text as a number; anything that is not a literal of the type becomes null.
 
     ``n/a``, empty text, ``-``, ``NaN`` and thousands separators are missing values.  Values that
     overflow the target type are missing too.
     """
     text = F.trim(_c(col))
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(dtype))
+    pattern = FLOATING if isinstance(dtype, DoubleType) else PLAIN_DECIMAL
+    return F.when(text.rlike(pattern), text.try_cast(dtype))
 
 
 def or_zero(col: Column | str, dtype: DataType = METRIC_TYPE) -> Column:

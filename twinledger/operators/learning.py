@@ -5,53 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinledger.functions.json_attrs import json_scalar
+from twinledger.operators.star import bounded_broadcast, hotel_dimension
 
-def anomaly_scores(comparison: DataFrame, min_history: int = 3) -> DataFrame:
-    """Score each flagged hotel-day by how far its revenue gap lies from the normal gap.
 
-    The normal gap of a hotel and of a channel is learned from all comparison rows as a robust
-    centre and spread: median and median absolute deviation, both as approximate percentiles
-    aggregated per group (no group is gathered into one task).  A row's score is the larger of
-    its robust z-scores against its hotel and against its channel; groups with fewer than
-    ``min_history`` rows do not score.
+def anomaly_scores(comparison: DataFrame) -> DataFrame:
+    """Score each flagged hotel-day by how far its revenue gap exceeds the normal gap.
+
+    The normal gap is the mean size of a hotel's gaps on its other days, those without a gap included,
+    and the channel's mean counts as one more day. So a hotel that is always off scores about 1, one
+    that never was scores high, and one without history is measured against its channel.
     """
-    gap = F.col("revenue_diff").cast("double")
+    size = F.abs("gap")
     per_day = comparison.groupBy("hotelCode", "date", "channelName").agg(
-        F.sum(gap).alias("gap"), F.max("hasDiff").alias("flagged"))
-
-    def profile(keys: list[str], prefix: str) -> DataFrame:
-        centre = per_day.groupBy(*keys).agg(
-            F.percentile_approx("gap", 0.5).alias(f"{prefix}_median"), F.count("*").alias(f"{prefix}_n"))
-        spread = per_day.join(centre, keys).groupBy(*keys).agg(
-            F.percentile_approx(F.abs(F.col("gap") - F.col(f"{prefix}_median")), 0.5).alias(f"{prefix}_mad"))
-        return centre.join(spread, keys)
-
-    scored = per_day.join(profile(["hotelCode"], "hotel"), "hotelCode").join(
-        profile(["channelName"], "channel"), "channelName")
-
-    def z(prefix: str) -> F.Column:
-        scale = F.greatest(F.col(f"{prefix}_mad") * 1.4826, F.lit(0.01))
-        return F.when(F.col(f"{prefix}_n") >= min_history,
-                      F.abs(F.col("gap") - F.col(f"{prefix}_median")) / scale)
-
-    out = scored.where(F.col("flagged") == 1).select(
-        "hotelCode", "date", "channelName", F.col("gap").alias("revenue_gap"),
-        F.col("hotel_median").alias("hotel_normal_gap"), F.col("channel_median").alias("channel_normal_gap"),
-        F.greatest(z("hotel"), z("channel")).alias("score"))
-    return out.orderBy(F.col("score").desc_nulls_last(), "hotelCode", "date", "channelName")
-
-
-def brand_spelling_map(feed_rows: DataFrame, hotels: DataFrame, min_share: float = 0.5) -> DataFrame:
+        F.sum(F.col("revenue_diff").cast("double")).alias("gap"), F.max("hasDiff").alias("flagged"))
+    hotels = per_day.groupBy("hotelCode", "channelName").agg(F.sum(size).alias("total"), F.count("*").alias("days"))
+    channels = bounded_broadcast(hotels.groupBy("channelName").agg(
+        (F.sum("total") / F.sum("days")).alias("channel_normal_gap")))
+    normal = (F.greatest(F.col("total") - size, F.lit(0.0)) + F.col("channel_normal_gap")) / F.col("days")
+    return (per_day.where("flagged = 1").join(hotels, ["hotelCode", "channelName"]).join(channels, "channelName")
+            .select("hotelCode", "date", "channelName", F.col("gap").alias("revenue_gap"),
+                    normal.alias("hotel_normal_gap"), "channel_normal_gap",
+                    (size / F.greatest(normal, F.lit(0.01))).alias("score"))
+            .orderBy(F.col("score").desc(), "hotelCode", "date", "channelName"))
+
+
+def brand_spelling_map(feed_rows: DataFrame, hotels: DataFrame) -> DataFrame:
     """Propose, for each feed brand spelling, the warehouse brand it denotes.
 
     Evidence comes from hotels both sides know: a feed row's hotel code (hyphens removed) meets
     the warehouse hotel with that code, whose brand attribute is the candidate.  Counts are
     aggregated per (spelling, candidate) pair, so a popular brand adds rows to one small group
-    rather than to one task.  A spelling maps to its most frequent candidate when that candidate
-    holds at least ``min_share`` of the spelling's evidence.
+    rather than to one task.  A spelling maps to its most frequent candidate; ``share`` is the
+    part of the spelling's evidence that this candidate holds.
     """
-    from twinledger.functions.json_attrs import json_scalar
-    from twinledger.operators.star import hotel_dimension
     dim = hotel_dimension(hotels, "hotelCode", "hotelAttributes").select(
         F.translate("hotelCode", "-", "").alias("code"),
         json_scalar("hotelAttributes", "$.enterprise.brand").alias("warehouse_brand")).where(
@@ -66,5 +53,4 @@ def brand_spelling_map(feed_rows: DataFrame, hotels: DataFrame, min_share: float
     return best.join(totals, "feed_brand").select(
         "feed_brand", F.col("b.warehouse_brand").alias("warehouse_brand"), F.col("b.n_hotels").alias("n_hotels"),
         F.col("b.n_rows").alias("n_rows"), (F.col("b.n_rows") / F.col("spelling_rows")).alias("share"),
-        (F.col("feed_brand") != F.col("b.warehouse_brand")).alias("is_variant"),
-    ).where(F.col("share") >= min_share)
+        (F.col("feed_brand") != F.col("b.warehouse_brand")).alias("is_variant"))

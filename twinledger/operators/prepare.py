@@ -140,7 +140,13 @@ def prepare_warehouse(facts: DataFrame, hotels: DataFrame, channels: DataFrame,
     """
     report = warehouse_report(facts, hotels, channels, sub_channels, cfg.company_group_id, cfg.start, cfg.end,
                               cfg.warehouse_countries, measures=METRICS)
-    out = report.select(
+    return clean_warehouse(report, cfg)
+
+
+def clean_warehouse(report: DataFrame, cfg: ReconcileConfig, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean the labels and codes of a warehouse report; ``carry`` names columns passed through."""
+    return report.select(
+        *carry,
         "date",
         fold_case("channelName").alias("channelName"),
         canonical_label("subChannelName", cfg.label_rules).alias("subChannelName"),
@@ -148,4 +154,3 @@ def prepare_warehouse(facts: DataFrame, hotels: DataFrame, channels: DataFrame,
         "brand",
         *[F.col(m).cast(cfg.metric_type).alias(m) for m in METRICS],
     )
-    return out

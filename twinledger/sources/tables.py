@@ -67,16 +67,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read one table as a stream of its files, with its declared schema.
 
+    A backlog is taken up in batches of at most ``max_files_per_trigger`` files.
+
     A table stored as a folder of parquet files streams file by file; a table stored as a single
     file streams from its parent folder filtered to that file name.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.startswith("file:") or "://" not in path:
         local = path[5:] if path.startswith("file:") else path
         if os.path.isfile(local):

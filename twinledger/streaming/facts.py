@@ -9,10 +9,11 @@ from twinledger.functions.dates import days_between
 from twinledger.functions.numbers import METRIC_TYPE
 
 FACT_KEYS = ("siteCompanyGroupId", "date", "hotelKey", "enterpriseChannelId", "enterpriseSubChannelId")
+DAY_KEYS = ("siteCompanyGroupId", "date")
 
 
 def fact_totals(facts: DataFrame) -> DataFrame:
-    """Running totals per tenant, day, hotel, channel and sub-channel (use with update mode)."""
+    """Totals per tenant, day, hotel, channel and sub-channel."""
     return facts.groupBy(*FACT_KEYS).agg(
         F.count("*").alias("n_rows"),
         F.sum("transactions").alias("transactions"),
@@ -27,25 +28,13 @@ def cutoff(on_time_days: int) -> F.Column:
 
 
 def on_time_totals(facts: DataFrame, on_time_days: int = 8) -> DataFrame:
-    """Per tenant and day, totals of loads that arrived before the cut-off (use with update mode).
-
-    The watermark follows the newest cut-off seen, held back by ``on_time_days``: as long as loads
-    arrive in load order and a fact's day is not after its load day, an on-time load is never
-    behind the watermark, and a day's state is released once loads have moved past its cut-off.
-    """
-    with_cut = facts.withColumn("cutoff", cutoff(on_time_days))
-    on_time = with_cut.where(F.col("loadedAt").cast("timestamp") < F.col("cutoff"))
-    return (
-        on_time.withWatermark("cutoff", f"{on_time_days} days")
-        .groupBy("siteCompanyGroupId", "date", "cutoff")
-        .agg(F.count("*").alias("n_facts"), F.sum("transactions").alias("bookings"),
-             F.sum("revenue").cast(METRIC_TYPE).alias("revenue"))
-    )
-
-
-def dropped_loads(facts: DataFrame, on_time_days: int = 8) -> DataFrame:
-    """Loads at or after their day's cut-off, one row each (stateless, use with append mode)."""
-    return facts.where(F.col("loadedAt").cast("timestamp") >= cutoff(on_time_days)).select("siteCompanyGroupId", "date")
+    """Per tenant and day, totals of loads that arrived before the cut-off, and the number of later ones."""
+    on_time = F.col("loadedAt") < cutoff(on_time_days).cast(facts.schema["loadedAt"].dataType)
+    return facts.groupBy(*DAY_KEYS).agg(
+        F.count_if(on_time).alias("n_facts"),
+        F.coalesce(F.sum(F.when(on_time, F.col("transactions"))), F.lit(0)).alias("bookings"),
+        F.coalesce(F.sum(F.when(on_time, F.col("revenue"))), F.lit(0)).cast(METRIC_TYPE).alias("revenue"),
+        F.count_if(~on_time).alias("n_dropped"))
 
 
 def late_alerts(facts: DataFrame, late_after_days: int = 3) -> DataFrame:
@@ -54,17 +43,3 @@ def late_alerts(facts: DataFrame, late_after_days: int = 3) -> DataFrame:
     return facts.where(lateness > late_after_days).select(
         "date", "hotelKey", "siteCompanyGroupId", "enterpriseChannelId", "loadedAt", "revenue",
         lateness.alias("lateness"))
-
-
-def combine_on_time(totals: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Final per tenant and day: on-time counts and sums (0 when none) and dropped loads."""
-    drops = dropped.groupBy("siteCompanyGroupId", "date").agg(F.count("*").alias("n_dropped"))
-    joined = totals.select("siteCompanyGroupId", "date", "n_facts", "bookings", "revenue") \
-        .join(drops, ["siteCompanyGroupId", "date"], "full")
-    return joined.select(
-        "siteCompanyGroupId", "date",
-        F.coalesce("n_facts", F.lit(0)).cast("bigint").alias("n_facts"),
-        F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings"),
-        F.coalesce("revenue", F.lit(0)).cast(METRIC_TYPE).alias("revenue"),
-        F.coalesce("n_dropped", F.lit(0)).cast("bigint").alias("n_dropped"),
-    )
