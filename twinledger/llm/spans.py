@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm import text as words
+from twinledger.llm.storage import stored
 
 #: Sentences of a run, at least; a single one of twice RUN_WORDS counts as well.
 RUN_SENTENCES = 2
@@ -117,8 +118,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = (docs.where("text <> ''").select(at.alias("at"), "text")
             .mapInArrow(_found, "at struct<doc:long,own:long>, first int, last int, gram long"))
     place = F.struct("at", "first")
-    origin = (runs.groupBy("gram").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-              .where("origin <> latest").select("gram", "origin"))
+    # written first, so that the join deals both sides out itself and can split a very common run
+    origin = stored(runs.groupBy("gram").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+                    .where("origin <> latest").select("gram", "origin"), "repeats")
     gone = (runs.join(origin, "gram").where(place != F.col("origin"))
             .groupBy(F.col("at").alias("_at")).agg(F.collect_set(F.struct("first", "last")).alias("_gone")))
     others = [c for c in docs.columns if c != "text"]
