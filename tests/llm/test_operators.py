@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from twinledger.llm.ngram_join import ngram_join
+from twinledger.llm.packing import WordEncoder, pack
 from twinledger.llm.shards import shards
 from twinledger.llm.spans import without_repeats
 from twinledger.llm.vector_join import vector_join
@@ -80,3 +83,20 @@ def test_near_copies_form_groups(spark):
     out = {r["doc_id"]: r["component_id"] for r in ngram_join(docs).collect()}
     assert out == {4: 3, 3: 3, 9: 3, 1: 1, 5: 5, 6: 6, None: None}
     assert ngram_join(docs.limit(0)).count() == 0
+
+
+def test_packed_sequences_can_be_read_back(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [passage(30 + i, 5 + 40 * i) for i in range(12)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    rows = pack(docs, path).collect()
+    assert pack(docs.limit(0), path).count() == 0
+    wanted = [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(path)(texts)]
+    for d, ids in enumerate(wanted):
+        own = sorted((r for r in rows if r["doc_id"] == d), key=lambda r: r["start"])
+        assert [i for r in own for i in r["ids"]] == ids
+    for number in {r["sequence_id"] for r in rows}:
+        at = 0
+        for r in sorted((r for r in rows if r["sequence_id"] == number), key=lambda r: r["offset"]):
+            assert r["offset"] == at and len(r["ids"]) == r["length"]
+            at += r["length"]

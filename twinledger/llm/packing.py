@@ -137,18 +137,19 @@ def _rows(path: str, keep: int):
         numbers = itertools.count(base)
 
         def batch_of(windows) -> pa.RecordBatch:
-            out = []
+            out, pieces = [], []
             for window in windows:
                 number, offset = next(numbers), 0
                 for d, start, n in window:
                     doc_id, ids, before, total = held[d]
-                    out.append((doc_id, before + start, n, zlib.crc32(ids[4 * start:4 * (start + n)]),
-                                total, number, offset))
+                    out.append((doc_id, before + start, n, total, number, offset))
+                    pieces.append(ids[4 * start:4 * (start + n)])
                     offset += n
-            columns = list(zip(*out)) or [()] * 7
+            columns = [pa.array(x, pa.int64()) for x in list(zip(*out)) or [()] * 6]
+            ends = np.cumsum([0, *(len(x) // 4 for x in pieces)]).astype(np.int32)
+            columns.insert(3, pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(pieces), "<i4")))
             return pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in columns],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                columns, ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
@@ -179,17 +180,31 @@ def pack(docs: DataFrame, tokenizer: str, together: int = TOGETHER) -> DataFrame
     """Tokenize the ``text`` of every row and lay the ids into sequences without padding.
 
     ``tokenizer`` is the path of the tokenizer's file. A null text has only the closing id. Returns a
-    row for each piece: ``doc_id``, ``start`` in its document, ``length``, ``ids_crc32``,
-    ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every partition packs its own rows,
-    about ``together`` tokens at a time. All sequences are full windows but for the last few of a
-    partition, which are as long as powers of two.
+    row for each piece: ``doc_id``, ``start`` in its document, ``length``, its token ``ids``,
+    ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. The ids of a sequence's pieces,
+    in the order of ``offset``, are the sequence. Every partition packs its own rows, about
+    ``together`` tokens at a time. All sequences are full windows but for the last few of a partition,
+    which are as long as powers of two.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        _rows(tokenizer, together), "doc_id long, start long, length long, ids_crc32 long, "
+        _rows(tokenizer, together), "doc_id long, start long, length long, ids array<int>, "
         "doc_tokens long, sequence_id long, offset long")
 
 
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``ids`` by the CRC32 of their little-endian bytes."""
+    for batch in batches:
+        k = batch.schema.get_field_index("ids")
+        ends = batch.column(k).offsets.to_numpy()
+        ids = memoryview(batch.column(k).values.to_numpy().astype("<i4", copy=False)).cast("B")
+        sums = pa.array([zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())],
+                        pa.int64())
+        yield batch.set_column(k, "ids_crc32", sums)
+
+
 def packed_documents(spark, sf_dir: str) -> DataFrame:
-    """The whole ``documents`` table as training sequences."""
-    return pack(spark.read.parquet(f"{sf_dir}/documents.parquet"),
-                os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where each piece of the ``documents`` table lies in training sequences, with its ids' checksum."""
+    pieces = pack(spark.read.parquet(f"{sf_dir}/documents.parquet"),
+                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.mapInArrow(_checksums, "doc_id long, start long, length long, ids_crc32 long, "
+                             "doc_tokens long, sequence_id long, offset long")
