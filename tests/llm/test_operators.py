@@ -35,6 +35,30 @@ def test_repeated_passages_stay_once(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_are_found_inside_sentences(spark):
+    def loose(seed: int, n: int) -> str:
+        return passage(seed, 9).replace(".", "")[:6 * n].rsplit(" ", 1)[0]
+
+    rows, shared = [], {}
+    for i in range(20):
+        shared[i] = passage(100 + i, 6).replace(".", "").split()[:33 + i]
+        rows += [(i, f"{loose(200 + i, 30)} {' '.join(shared[i])} {loose(300 + i, 40)}."),
+                 (50 + i, f"{loose(400 + i, 20)} {' '.join(shared[i])} {loose(500 + i, 35)}.")]
+    alone = " ".join(passage(7, 3).replace(".", "").split()[:25]) + "."
+    rows += [(30, f"{passage(8)} {alone} {passage(9)}"), (80, f"{passage(10)} {alone} {passage(11)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r["doc_id"]: r for r in without_repeats(docs).collect()}
+    texts = dict(rows)
+    assert all(out[d]["text"] == texts[d] for d in texts if d < 50)
+    for i, own in shared.items():
+        before, after = texts[50 + i].split(" ".join(own))
+        left = out[50 + i]["text"].split()
+        assert left[:len(before.split())] == before.split() and left[-len(after.split()):] == after.split()
+        assert len(left) - len(before.split()) - len(after.split()) <= 16
+        assert out[50 + i]["n_removed"] == 1
+    assert out[80]["text"].split() == f"{passage(10)} {passage(11)}".split()
+
+
 def test_shards_fit_their_limit(spark):
     # one key holds a third of all rows, one row is over the limit, and a key and a size are null
     rows = [(i, 10) for i in range(400)] + [(7, 10)] * 200 + [(1000, 500), (None, 10), (3, None)]
