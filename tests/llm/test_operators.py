@@ -7,7 +7,8 @@ import os
 import numpy as np
 import pytest
 
-from twinledger.llm.ngram_join import ngram_join
+from twinledger.llm import ngram_join as joining
+from twinledger.llm.ngram_join import ngram_join, paired_blocks
 from twinledger.llm.packing import WordEncoder, pack
 from twinledger.llm.shards import shards
 from twinledger.llm.spans import without_repeats
@@ -124,3 +125,35 @@ def test_packed_sequences_can_be_read_back(spark):
         for r in sorted((r for r in rows if r["sequence_id"] == number), key=lambda r: r["offset"]):
             assert r["offset"] == at and len(r["ids"]) == r["length"]
             at += r["length"]
+
+
+def test_large_groups_are_cut_into_blocks(spark):
+    # a group of one label, one with a common label and eleven others, and one without a common label
+    rows = ([(1, i, 0) for i in range(100)] + [(2, i, 0 if i < 89 else i) for i in range(100)]
+            + [(3, i, i) for i in range(60)])
+    out = paired_blocks(spark.createDataFrame(rows, "group long, node long, label long"), 10).collect()
+    cells: dict[tuple, set[int]] = {}
+    for r in out:
+        cells.setdefault((r["group"], *r["at"]), set()).add(r["node"])
+    assert {k[0] for k in cells} == {2, 3} and max(map(len, cells.values())) < 45
+    assert sum(r["group"] == 2 for r in out) < 350
+    met = {(k[0], a, b) for k, own in cells.items() for a in own for b in own}
+    assert all((g, a, b) in met for g, a, x in rows for h, b, y in rows if g == h and x != y)
+
+
+def test_a_large_group_of_near_copies_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(joining, "BLOCK", 16)
+    rng, base = np.random.default_rng(5), passage(40, 12).split()
+    rows = []
+    for i in range(150):
+        own = list(base)
+        for k in rng.integers(0, len(own), i % 5):
+            own[k] = f"new{i}"
+        rows.append((i, " ".join(own)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for _, t in rows]
+    near = np.array([[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets])
+    while (near != (wider := near @ near)).any():
+        near = wider
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r["doc_id"]: r["component_id"] for r in ngram_join(docs).collect()}
+    assert out == {i: int(near[i].argmax()) for i in range(len(rows))}

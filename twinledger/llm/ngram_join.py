@@ -8,11 +8,15 @@ for a link:
 1. Shingles that repeat across documents are counted, so that common ones come last.
 2. A document enters the columns of its rarest shingles only. Two linked documents must meet in
    one of them, since what is left of either is too small for the overlap that a link needs.
-3. Within a column, pairs are dropped whose sizes in 64 ranges of the shingle space can't add up to
+3. Documents of a large column are held against one or two of its documents first. Those that link
+   form a star, and no two documents of a star need to be compared again.
+4. Within a column, pairs are dropped whose sizes in 64 ranges of the shingle space can't add up to
    that overlap. The others tie documents into clusters.
-4. Each cluster is cut into blocks of documents. A task gets the texts of two blocks, accumulates
+5. Each cluster is cut into blocks of documents. A task gets the texts of two blocks, accumulates
    the overlap counts of their documents, and returns the links as a spanning forest.
 
+Large columns are cut into blocks like clusters, so no task gets more than two blocks of either.
+
 Documents with equal shingle sets are one node throughout, so copies cost nothing more.
 """
 
@@ -123,6 +127,54 @@ def _overlap_needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-PERCENT * (a + b) // (100 + PERCENT))
 
 
+def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the texts of two columns, row by row, where they share enough shingles."""
+    def sets(column: pa.Array) -> Iterator[np.ndarray]:
+        for _, _, units, bounds in words.slices(column):
+            grams, at = words.shingles(units, bounds)
+            yield from (grams[a:b] for a, b in zip(at[:-1], at[1:]))
+
+    for batch in batches:
+        # few texts are in the second column, each many times
+        other = batch.column(1).dictionary_encode()
+        centres = list(sets(other.dictionary))
+        found = [(_node(x), _node(y)) for x, y in zip(sets(batch.column(0)), map(
+            centres.__getitem__, other.indices.to_pylist()))
+            if len(np.intersect1d(x, y, assume_unique=True)) >= _overlap_needed(len(x), len(y))]
+        a, b = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _stars(known: DataFrame, nodes: DataFrame, large: DataFrame) -> DataFrame:
+    """Links of the nodes in large columns to the first node of one or two of these columns."""
+    pairs = large.groupBy("node").agg(F.array_distinct(F.array(
+        F.min("low"), F.max_by("low", F.struct("n", "low")))).alias("low")).select(
+        "node", F.explode("low").alias("centre")).where("node <> centre")
+    centres = (known.join(pairs.select(F.col("centre").alias("node")).distinct().join(nodes, "node"), "doc_id")
+               .select(F.col("node").alias("centre"), F.col("text").alias("other")).dropDuplicates(["centre"]))
+    return (known.join(pairs.join(nodes, "node"), "doc_id").join(centres, "centre")
+            .select("text", "other").mapInArrow(_exact, "a long, b long"))
+
+
+def paired_blocks(members: DataFrame, size: int) -> DataFrame:
+    """Cut each ``group`` into blocks of about ``size`` nodes and pair the blocks as ``at``.
+
+    Any two nodes of a group with different ``label`` meet in a pair of blocks. The nodes of its most
+    common label have blocks of their own, which are not paired with each other.
+    """
+    shapes = members.groupBy("group", "label").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max(F.struct("n", "label")).alias("core"), F.sum("n").alias("n")).where("n > core.n").select(
+        "group", F.col("core.label").alias("core"), F.ceil((F.col("n") - F.col("core.n")) / size).cast("int").alias("rest"),
+        F.ceil(F.col("core.n") / size).cast("int").alias("inner"))
+    rest, inner, inside = F.col("rest"), F.col("inner"), F.col("label") == F.col("core")
+    own = F.when(inside, rest + F.pmod(F.xxhash64("node"), inner)).otherwise(
+        F.pmod(F.xxhash64("node"), rest)).cast("int")
+    last = F.when(inside, rest - 1).otherwise(rest + inner - 1)
+    return members.join(shapes, "group").withColumn("own", own).select(
+        "group", "node", F.explode(F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(
+            F.least("own", k).alias("i"), F.greatest("own", k).alias("j")))).alias("at"))
+
+
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie the nodes of each column that may link. Columns arrive one after another."""
     def tied(table: pa.Table) -> pa.RecordBatch:
@@ -215,29 +267,37 @@ def ngram_join(docs: DataFrame) -> DataFrame:
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     one = full.join(nodes, ["node", "doc_id"], "left_semi")
     entries = one.select("node", F.explode("rare").alias("gram"))
-    columns = entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    met = entries.join(columns.where("low < high").select("gram"), "gram")
+    columns = entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                          F.count("*").alias("n"))
+    met = stored(entries.join(columns.where("low < high").drop("high"), "gram"), "columns")
+    large = met.where(F.col("n") > BLOCK)
+    stars = stored(_stars(known, nodes, large), "stars")
+    labels = components(stars).withColumnRenamed("component", "label")
+
+    def labelled(members: DataFrame, group: str) -> DataFrame:
+        return members.join(labels, "node", "left").select(
+            F.col(group).alias("group"), "node", F.coalesce("label", "node").alias("label"))
+
     sizes = one.select("node", "n_shingles", "ranges").dropDuplicates(["node"])
-    clusters = components(
-        met.join(sizes, "node").select(F.col("gram").alias("part"), "node", "n_shingles", "ranges")
-        .repartition("part").sortWithinPartitions("part")
-        .mapInArrow(_ties, "a long, b long"))
+    parts = met.where(F.col("n") <= BLOCK).select(F.col("gram").alias("part"), "node").union(
+        paired_blocks(labelled(large, "gram"), BLOCK).select(F.xxhash64("group", "at"), "node"))
+    ties = (parts.join(sizes, "node").select("part", "node", "n_shingles", "ranges")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(_ties, "a long, b long"))
+    clusters = components(ties.union(stars))
 
     counts = clusters.groupBy("component").agg(F.count("*").alias("n"))
     small = counts.where(F.col("n") <= BLOCK).agg(F.sum("n")).first()[0] or 0
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    blocks = clusters.join(counts, "component").select(
-        "node", F.when(F.col("n") <= BLOCK, F.pmod(F.xxhash64("component"), F.lit(small // 256 + 1)))
-        .otherwise(F.col("component")).alias("cluster"), (F.col("n") <= BLOCK).alias("small"),
-        F.explode(F.when(parts == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"))))
-                  .otherwise(F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(
-                      F.least(own, k).alias("i"), F.greatest(own, k).alias("j"))))).alias("at"))
+    sized = clusters.join(counts, "component")
+    blocks = sized.where(F.col("n") <= BLOCK).select(
+        "node", F.pmod(F.xxhash64("component"), F.lit(small // 256 + 1)).alias("cluster"),
+        F.lit(True).alias("small"), F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")).alias("at")).union(
+        paired_blocks(labelled(sized.where(F.col("n") > BLOCK), "component"), BLOCK).select(
+            "node", "group", F.lit(False), "at"))
     links = (known.join(blocks.join(nodes, "node"), "doc_id")
              .select("small", "cluster", "at", "text")
              .groupBy("small", "cluster", "at").applyInArrow(_product, "a long, b long"))
 
-    groups = components(links).withColumnRenamed("component", "group")
+    groups = components(links.union(stars)).withColumnRenamed("component", "group")
     grouped = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "group", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0),
                         F.coalesce("group", "node")))
