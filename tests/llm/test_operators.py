@@ -10,7 +10,7 @@ import pytest
 from twinledger.llm import ngram_join as joining
 from twinledger.llm.ngram_join import ngram_join, paired_blocks
 from twinledger.llm.packing import WordEncoder, pack
-from twinledger.llm.shards import shards
+from twinledger.llm.shards import row_bytes, shards, write_shards
 from twinledger.llm.spans import without_repeats
 from twinledger.llm.vector_join import vector_join
 
@@ -76,6 +76,20 @@ def test_shards_fit_their_limit(spark):
     assert shards(table.limit(0), "doc_id", table["size"]).count() == 0
 
 
+def test_written_shards_hold_whole_rows(spark, scratch):
+    # one key outgrows a shard, and most bytes are outside the text
+    rows = [(7 if i % 3 else i, f"text {i}", "x" * (i % 50), [i, None], None if i % 2 else 1.5) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, more string, list array<int>, `a.b` double")
+    write_shards(table, "doc_id", f"{scratch}/out", limit=1000)
+    back = spark.read.parquet(f"{scratch}/out")
+    assert sorted(map(repr, back.select(*[f"`{c}`" for c in table.columns]).collect())) == sorted(
+        map(repr, table.collect()))
+    sizes = back.select(row_bytes(table).alias("n"), "shard").groupBy("shard").sum("n").collect()
+    assert len(sizes) > 10 and all(r["shard"][0] == "s" and r["sum(n)"] <= 1000 for r in sizes)
+    write_shards(table, "doc_id", f"{scratch}/one")
+    assert spark.read.parquet(f"{scratch}/one").select("shard").distinct().collect() == [("s",)]
+
+
 @pytest.mark.parametrize("limit", [None, 0])
 def test_vector_links_match_brute_force(spark, limit):
     rng = np.random.default_rng(3)

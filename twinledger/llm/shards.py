@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twinledger.llm.storage import stored
 
@@ -25,15 +26,31 @@ def _address(key: Column) -> Column:
     return F.concat(bits(F.xxhash64(key)), bits(F.xxhash64(F.monotonically_increasing_id())))
 
 
-def shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES) -> DataFrame:
-    """Return ``key``, ``n_bytes`` and ``shard`` for every row, whose ``size`` is given in bytes.
+def row_bytes(rows: DataFrame) -> Column:
+    """Bytes of a whole row: of its texts with their lengths, its numbers, and nested values as JSON."""
+    def bytes_of(field: T.StructField) -> Column:
+        column = F.col(f"`{field.name.replace('`', '``')}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.coalesce(F.octet_length(column), F.lit(0)) + 4
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            return F.octet_length(F.to_json(F.struct(column))) + 4
+        return F.lit(16 if isinstance(field.dataType, T.DecimalType) else 8)
+    return sum((bytes_of(x).cast("long") for x in rows.schema), F.lit(0).cast("long"))
 
+
+def shards(rows: DataFrame, key: str, size: Column | None = None, limit: int = SHARD_BYTES) -> DataFrame:
+    """Return every row with all its columns, its ``n_bytes`` and its ``shard``.
+
+    ``size`` gives the bytes of a row, if not those of all its columns. Own columns with the names of
+    the added ones are replaced.
     A shard is named by the leading bits of its rows' addresses. A bucket over ``limit`` is split on
     one more bit, again and again, and all others are left alone; so a shard is over the limit only
     if it consists of a single row. A null size counts as 0 and all null keys as one key. An only
     bucket has the empty name.
     """
-    rows = stored(rows.select(F.col(key), F.coalesce(size.cast("long"), F.lit(0)).alias("n_bytes"),
+    size = row_bytes(rows) if size is None else size
+    kept = [F.col(f"`{c.replace('`', '``')}`") for c in rows.columns if c not in ("n_bytes", "shard")]
+    rows = stored(rows.select(F.struct(*kept).alias("row"), F.coalesce(size.cast("long"), F.lit(0)).alias("n_bytes"),
                               _address(F.col(key)).alias("address")), "addresses")
     open_, directory = rows, None
     for depth in range(0, BITS, STEP):
@@ -57,10 +74,18 @@ def shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES) ->
     lengths = [r[0] for r in directory.select(F.length("shard")).distinct().collect()]
     prefixes = F.array(*[F.substring("address", 1, n) for n in sorted(lengths)]).cast("array<string>")
     return (rows.withColumn("shard", F.explode(prefixes)).join(directory, "shard")
-            .select(key, "n_bytes", "shard"))
+            .select("row.*", "n_bytes", "shard"))
+
+
+def write_shards(rows: DataFrame, key: str, path: str, limit: int = SHARD_BYTES) -> None:
+    """Write the rows to a new folder of Parquet files, with a folder ``shard=s<name>`` for each shard.
+
+    The letter keeps names such as ``01`` and ``001`` from being read back as one number.
+    """
+    dealt = shards(rows, key, limit=limit).drop("n_bytes").withColumn("shard", F.concat(F.lit("s"), "shard"))
+    dealt.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark, sf_dir: str) -> DataFrame:
-    """Shards of the whole ``documents`` table by doc_id, sized by the bytes of its texts."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return shards(docs, "doc_id", F.octet_length("text"))
+    """The whole ``documents`` table dealt out into shards by doc_id."""
+    return shards(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id")
