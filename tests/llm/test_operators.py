@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from twinledger.llm import ngram_join as joining
+from twinledger.llm.language import language
 from twinledger.llm.ngram_join import ngram_join, paired_blocks
 from twinledger.llm.packing import WordEncoder, pack
 from twinledger.llm.shards import row_bytes, shards, write_shards
@@ -171,3 +172,12 @@ def test_a_large_group_of_near_copies_matches_brute_force(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     out = {r["doc_id"]: r["component_id"] for r in ngram_join(docs).collect()}
     assert out == {i: int(near[i].argmax()) for i in range(len(rows))}
+
+
+def test_texts_without_letters_have_no_language(spark):
+    labelled = spark.createDataFrame([(i, t, x) for i in range(8) for t, x in (
+        ("the cat and the dog", "en"), ("日本語の文章です", "ja"))], "doc_id long, text string, lang string")
+    texts = ["👍🏽 🎉🎉", "１２３！？", "。、「」", "42 !", "", None, "the dog", "日本語 👍", "𠮷の文章"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["lang_pred"] for r in language(docs, labelled).collect()}
+    assert [out[i] for i in range(len(texts))] == ["und"] * 6 + ["en", "ja", "ja"]

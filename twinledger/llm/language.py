@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,11 @@ ENTRIES = 1 << 17
 SMOOTHING = 0.5
 UNKNOWN = "und"
 
-_LETTER = np.frompyfunc(lambda x: chr(x).isalpha(), 1, 1)(np.arange(0x3000)).astype(bool)
+
+@lru_cache(maxsize=1)
+def _letter_table() -> np.ndarray:
+    """Whether each code point is a letter; made once in a worker."""
+    return np.fromiter((chr(x).isalpha() for x in range(0x110000)), bool, 0x110000)
 
 
 def _letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -35,8 +40,8 @@ def _letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_word(units: np.ndarray) -> np.ndarray:
-    """Letters and their marks; nearly all code points from 0x3000 on are letters."""
-    return np.where(units < 0x3000, _LETTER[np.minimum(units, 0x2FFF)], units >= 0x3040)
+    """Whether each code point is a letter."""
+    return _letter_table()[units]
 
 
 def _grams(hashed: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int
