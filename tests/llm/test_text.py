@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from twinledger.llm import packing, text
+from twinledger.llm import fingerprint, packing, text
 from twinledger.llm.byte_pairs import PATTERN, BytePairs, rank_table
 
 # invented texts with odd white space, letters of several scripts, and no words at all
@@ -37,6 +37,17 @@ def test_shingles_match_sets_of_strings():
             assert len(got[i] & got[j]) == len(wanted[i] & wanted[j])
 
 
+def test_a_short_text_is_contained_in_a_long_one():
+    # invented words; each short text has 15 shingles
+    words = [f"w{i}" for i in range(4000)]
+    parts = [" ".join(words[i:i + 19]) for i in range(0, 3900, 19)]
+    whole, empty, *short = fingerprint.sketches(pa.array([" ".join(words), "", *parts]))
+    found = [fingerprint.containment(x, whole) for x in short]
+    assert set(found) == {1.0, None} and found.count(None) < len(found) / 4
+    assert fingerprint.containment(empty, whole) == 1.0
+    assert fingerprint.containment(whole, empty) == 0.0
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_packing_uses_every_token_once(seed):
     rng = np.random.default_rng(seed)

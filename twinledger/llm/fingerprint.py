@@ -18,14 +18,19 @@ from twinledger.llm import text as words
 
 #: One shingle in this many stays.
 SCALE = 8
+#: Hashes below it are in the kept part of the hash space.
+LIMIT = np.uint64((1 << 64) // SCALE)
 
 
 def sketches(texts: pa.Array) -> list[np.ndarray]:
-    """Sorted shingle hashes that each text keeps; the smallest one stays in any case."""
+    """Sorted shingle hashes that each text keeps.
+
+    A text without one in the kept part of the hash space has its smallest one, which lies above it.
+    """
     out = []
     for _, _, units, bounds in words.slices(texts):
         grams, at = words.shingles(units, bounds)
-        low = grams < np.uint64((1 << 64) // SCALE)
+        low = grams < LIMIT
         low[at[:-1][np.diff(at) > 0]] = True
         kept, at = grams[low], np.concatenate(([0], np.cumsum(low)))[at]
         out += [kept[a:b] for a, b in zip(at[:-1], at[1:])]
@@ -40,9 +45,16 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(a) + len(b) - common)
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the shingles of ``a`` that ``b`` has too."""
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
+def containment(a: np.ndarray, b: np.ndarray) -> float | None:
+    """Estimated share of the shingles of ``a`` that ``b`` has too.
+
+    None if it is unknown, as ``a`` has shingles but none in the kept part of the hash space. A text
+    without shingles is contained in any other.
+    """
+    if not len(a):
+        return 1.0
+    kept = a[a < LIMIT]
+    return len(np.intersect1d(kept, b, assume_unique=True)) / len(kept) if len(kept) else None
 
 
 def written(sketch: np.ndarray) -> str:
