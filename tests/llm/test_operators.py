@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from twinledger.llm import ngram_join as joining
+from twinledger.llm.boosting import boosted_scores
 from twinledger.llm.language import language
 from twinledger.llm.ngram_join import ngram_join, paired_blocks
 from twinledger.llm.packing import WordEncoder, pack
@@ -181,3 +182,14 @@ def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r["doc_id"]: r["lang_pred"] for r in language(docs, labelled).collect()}
     assert [out[i] for i in range(len(texts))] == ["und"] * 6 + ["en", "ja", "ja"]
+
+
+@pytest.mark.parametrize("distinct", [True, False])
+def test_rare_labels_are_learned(spark, distinct):
+    # eight rows of ones, in one case all with the same features
+    for start in range(0, 24, 8):
+        ones = [(1, [5.0 + (start + i) / 100 * distinct, 1.0]) for i in range(8)]
+        rows = [(0, [i % 20 / 100, float(i // 20 % 2)]) for i in range(200)] + ones
+        train = spark.createDataFrame(rows, "label int, features array<double>")
+        out = boosted_scores(train, trees=5)(train.select("label", "features")).collect()
+        assert all((r["score"] >= 0.5) == (r["label"] == 1) for r in out)
