@@ -6,9 +6,11 @@ import itertools
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -22,8 +24,8 @@ DEPTH = 4
 TOGETHER = 1 << 21
 #: Ends every document.
 END = np.array([2], "<u4").tobytes()
-#: Encoded words that a worker remembers.
-REMEMBERED = 400_000
+#: Characters of encoded words that a worker remembers.
+REMEMBERED = 1 << 23
 
 #: Combinations of at most DEPTH levels that fill a window, as counts by level.
 COMBINATIONS = np.array([np.bincount(x, minlength=LEVELS + 1)[1:] for n in range(1, DEPTH + 1)
@@ -52,11 +54,18 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+#: Words for which ``lower`` and PARTS do just what the tokenizer does: Latin letters, digits and signs.
+PLAIN = regex.compile("[!-~\u00a1-\u024f]+")
+#: The parts into which the tokenizer cuts lower-cased text.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
 class WordEncoder:
     """Token ids of texts as little-endian bytes.
 
     The tokenizer drops white space and never joins what it parts, so words are encoded one by one,
-    and repeated words only once.
+    and repeated words only once. Plain words are cut into the tokenizer's own parts first, which
+    words share. What was encoded is remembered until REMEMBERED characters are.
     """
 
     def __init__(self, path: str) -> None:
@@ -65,19 +74,51 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[k for x, k in self.tokenizer.get_vocab().items() if x.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.held = 0
+
+    def _encoded(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for k in range(0, len(texts), 10_000):
+            for x in self.tokenizer.encode_batch_fast(texts[k:k + 10_000], add_special_tokens=False):
+                yield np.array(x.ids, "<u4")
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Encode many parts in one text; the last token of each says that it is the last."""
+        groups = [parts[k:k + 500] for k in range(0, len(parts), 500)]
+        for group, ids in zip(groups, self._encoded([" ".join(x) for x in groups])):
+            cuts = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
+            units = ids.tobytes()
+            self.parts.update(zip(group, (units[a:b] for a, b in itertools.pairwise(cuts))))
+
+    def _learn(self, words: set[str]) -> None:
+        plain = {x: PARTS.findall(x.lower()) for x in words if PLAIN.fullmatch(x)}
+        self._learn_parts(list(set().union(*plain.values()).difference(self.parts)))
+        part = self.parts.__getitem__
+        self.words.update((x, b"".join(map(part, own))) for x, own in plain.items())
+        others = [x for x in words if x not in plain]
+        self.words.update(zip(others, (x.tobytes() for x in self._encoded(others))))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*split))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            self.known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in
-                                         self.tokenizer.encode_batch(part, add_special_tokens=False))))
-        return [b"".join(map(self.known.__getitem__, x)) + END for x in split]
+        new = set().union(*split).difference(self.words)
+        size = sum(map(len, new))
+        if self.held + size > REMEMBERED and self.words:
+            self.words.clear()
+            self.parts.clear()
+            new, self.held = set().union(*split), 0
+            size = sum(map(len, new))
+        self.held += size
+        self._learn(new)
+        return [b"".join(map(self.words.__getitem__, x)) + END for x in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so that later ones know the words of earlier ones."""
+    return WordEncoder(path)
 
 
 def packed(lengths: list[int]) -> tuple[list[list[tuple[int, int, int]]], list[tuple[int, int, int]]]:
@@ -131,7 +172,7 @@ def packed(lengths: list[int]) -> tuple[list[list[tuple[int, int, int]]], list[t
 def _rows(path: str, keep: int):
     """Make the function that packs one partition, a few million tokens at a time."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, base = WordEncoder(path), TaskContext.get().partitionId() << 40
+        encode, base = _encoder(path), TaskContext.get().partitionId() << 40
         #: doc_id, ids and how many of the document's ids went before
         held: list[tuple[int | None, bytes, int, int]] = []
         numbers = itertools.count(base)
