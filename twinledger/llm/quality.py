@@ -23,8 +23,8 @@ PIECE = 2048
 DICTIONARY = 1 << 15
 #: Pieces that each dictionary is trained on, at most; they come from all labelled texts alike.
 TRAINING_PIECES = 10_000
-#: Labelled texts that calibrate the scores, at most.
-CALIBRATION_ROWS = 20_000
+#: Labelled texts that the scores are learned from, at most.
+TRAINING_ROWS = 40_000
 
 
 def trained_dictionary(pieces: list[bytes]) -> bytes:
@@ -63,6 +63,16 @@ def _pieces(train: DataFrame, label: int) -> list[bytes]:
     return [bytes(r["piece"]) for r in sorted(chosen.collect(), key=lambda r: (r["place"], r["piece"]))]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of about TRAINING_ROWS labelled documents at most, chosen by a hash of their ids.
+
+    ``labels`` has ``doc_id`` and ``label``. They are chosen before the texts are looked up, so that no
+    text is shuffled.
+    """
+    chosen = sample(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id", TRAINING_ROWS)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score``, the probability that a text is good, to every row of ``docs``.
 
@@ -70,22 +80,23 @@ def quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     replaced. Repeated rows are scored alike. ``labelled`` has ``doc_id``, ``text`` and ``label``, 1
     for good and 0 for bad; rows with another label or without text are left out. A fifth of these rows
     calibrates the scores. A null or empty text has no size difference and gets the score that
-    belongs to none. If one label is missing, every text gets the other one as its score, and 0.5 if
+    belongs to none. ``labelled`` is held in memory for the time of learning. If one label is missing, every text gets the other one as its score, and 0.5 if
     nothing is labelled. Whole texts are compressed, however long they are.
     """
     train = labelled.where("label in (0, 1) and text <> ''").select(
-        "doc_id", "text", F.col("label").cast("int").alias("label"))
+        "doc_id", "text", F.col("label").cast("int").alias("label")).persist()
     held = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(5)) == 0
     # both parts need both labels; too few rows for that serve as either part
     parted = train.groupBy("label", held).count().count() == 4
     known, calibrating = (train.where(~held), train.where(held)) if parted else (train, train)
     bad, good = (_pieces(known, x) for x in (0, 1))
     if not bad or not good:
+        train.unpersist()
         return docs.withColumn("score", F.lit(1.0 if good else 0.0 if bad else 0.5))
     difference = size_difference(trained_dictionary(bad), trained_dictionary(good))
     level = IsotonicRegression(featuresCol="difference", labelCol="label").fit(
-        sample(calibrating, "doc_id", CALIBRATION_ROWS)
-        .select(difference("text").alias("difference"), F.col("label").cast("double").alias("label")))
+        calibrating.select(difference("text").alias("difference"), F.col("label").cast("double").alias("label")))
+    train.unpersist()
     return docs.withColumn("score", _interpolated(difference("text"), level.boundaries.toArray(),
                                                   level.predictions.toArray()))
 
@@ -106,6 +117,6 @@ def document_quality(spark, sf_dir: str) -> DataFrame:
     """Quality scores of the whole ``documents`` table, learned from two thirds of its ``labels``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    return quality(docs, docs.where(~held_out("doc_id")).join(labels, "doc_id")).select(
+    return quality(docs, labelled_texts(docs, labels.where(~held_out("doc_id")))).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
