@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("hotels", "channels", "sub_channels", "hotel_facts", "feed_rows", "report_responses",
-          "field_aliases", "report_specs")
+          "field_aliases", "report_specs", "report_requests", "report_exchanges")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -18,12 +18,13 @@ from twinledger.config import ReconcileConfig
 from twinledger.functions.dates import trailing_window
 from twinledger.operators import analysis, quality
 from twinledger.operators.align import mismatches, reconcile
-from twinledger.operators.prepare import FEED_KEYS, METRICS, prepare_warehouse, warehouse_report
+from twinledger.operators.prepare import FEED_KEYS, METRICS, clean_feed, prepare_warehouse, warehouse_report
 from twinledger.operators.aggregate import regroup
 from twinledger.operators.star import star_join as join_star
-from twinledger.plans import compare, incremental, ingest as ingest_plan, job, specs
+from twinledger.plans import compare, current, incremental, ingest as ingest_plan, job, ledger, service, specs
 from twinledger.sources import payloads
 from twinledger.sources.commit_log import CommitLog
+from twinledger.sources.service import read_reports, recorded_transport
 from twinledger.sources.sinks import read_log, read_snapshot
 from twinledger.sources.tables import Tables, stream_table
 from twinledger.streaming import facts as sfacts, feed as sfeed, runner
@@ -334,6 +335,35 @@ def payload_ingest(spark: SparkSession, base_dir: str, output: str | None = None
     return ingest_plan.landed(store)
 
 
+def report_current_days(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The current report: each day's rows from the latest stored response that covers it."""
+    t = Tables(spark, base_dir)
+    return current.update_current_report(t.report_responses, t.field_aliases,
+                                         CommitLog(spark, _workspace(spark, "report_current_days", output)))
+
+
+# --- the reporting service --------------------------------------------------------------------
+
+def report_http_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report request with its rows or its status, answered from recorded exchanges."""
+    t = Tables(spark, base_dir)
+    return read_reports(t.report_requests, t.field_aliases, recorded_transport(t.report_exchanges))
+
+
+def reconcile_from_service(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Ask the service for every report request and compare each answer with the warehouse."""
+    t = Tables(spark, base_dir)
+    return service.run_from_service(t, t.report_requests, recorded_transport(t.report_exchanges), DAILY, _now(),
+                                    _workspace(spark, "reconcile_from_service", output))
+
+
+def report_range_fetch(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Long ranges read from the service slice by slice, with each day taken from one slice."""
+    t = Tables(spark, base_dir)
+    return service.read_sliced(t.report_requests, t.field_aliases, recorded_transport(t.report_exchanges),
+                               _workspace(spark, "report_range_fetch", output))
+
+
 # --- streaming --------------------------------------------------------------------------------
 
 def streaming_fact_totals(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -396,6 +426,12 @@ def comparison_upsert(spark: SparkSession, base_dir: str, output: str | None = N
                                          _workspace(spark, "comparison_upsert", output))
 
 
+def mismatch_lifecycle(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The mismatches of the daily runs from 2024-02-01 to 2024-04-01: when they opened and whether they healed."""
+    store = CommitLog(spark, _workspace(spark, "mismatch_lifecycle", output))
+    return ledger.update_ledger(Tables(spark, base_dir), DAILY, store, dt.date(2024, 2, 1), DAILY_AS_OF)
+
+
 # --- learned checks ---------------------------------------------------------------------------
 
 def mismatch_anomaly_score(spark: SparkSession, base_dir: str) -> DataFrame:

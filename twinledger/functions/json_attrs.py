@@ -22,6 +22,14 @@ def parsed(col: Column | str) -> Column:
     return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
+def is_whole_json(col: Column | str) -> Column:
+    """Whether text is one valid JSON value of any size, with nothing behind it.
+
+    Text that closes the outer list early doesn't have the two members that are counted.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _c(col), F.lit('\n,"end"]'))) == 2, F.lit(False))
+
+
 def json_value(col: Column | str, path: str) -> Column:
     """The value at ``path`` as a variant; null when the text is null, invalid or lacks the path."""
     return F.try_variant_get(parsed(col), path, "variant")

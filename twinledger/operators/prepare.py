@@ -95,6 +95,16 @@ def warehouse_hotels(hotels: DataFrame, countries: tuple[str, ...], extra: dict[
     return dim.select("hotelKey", "hotelCode", *[c.alias(n) for n, c in cols.items()])
 
 
+def join_report_dimensions(sums: DataFrame, hotels: DataFrame, channels: DataFrame, sub_channels: DataFrame,
+                           countries: tuple[str, ...], extra: dict[str, Column] | None = None) -> DataFrame:
+    """Give facts, or sums of them, their hotel, channel and sub-channel; those without one vanish."""
+    return (
+        sums.join(warehouse_hotels(hotels, countries, extra), "hotelKey")
+        .join(channel_dimension(channels, "channelName"), "enterpriseChannelId")
+        .join(sub_channel_dimension(sub_channels, "subChannelName"), "enterpriseSubChannelId")
+    )
+
+
 def warehouse_report(facts: DataFrame, hotels: DataFrame, channels: DataFrame, sub_channels: DataFrame,
                      company_group_id: int | None, start, end, countries: tuple[str, ...] = ("USA", "CAN"),
                      measures: tuple[str, ...] = ("bookings", "roomNights", "revenue", "consumedRevenue"),
@@ -122,11 +132,7 @@ def warehouse_report(facts: DataFrame, hotels: DataFrame, channels: DataFrame, s
         {m: fact_measures[m] for m in measures},
         dtype=None,
     )
-    joined = (
-        grouped.join(warehouse_hotels(hotels, countries, extra_hotel_keys), "hotelKey")
-        .join(channel_dimension(channels, "channelName"), "enterpriseChannelId")
-        .join(sub_channel_dimension(sub_channels, "subChannelName"), "enterpriseSubChannelId")
-    )
+    joined = join_report_dimensions(grouped, hotels, channels, sub_channels, countries, extra_hotel_keys)
     keys = [date_key("date").alias("date"), "channelName", "subChannelName", "hotelCode", "brand"]
     keys += list(extra_fact_keys) + list(extra_hotel_keys or {})
     return aggregate(joined, keys, {m: m for m in measures})

@@ -15,36 +15,40 @@ from pyspark.sql.types import (ArrayType, DateType, DecimalType, IntegerType, Lo
 MONEY = DecimalType(18, 4)
 
 
-def _schema(*fields: tuple[str, object]) -> StructType:
+def schema_of(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-HOTELS = _schema(("hotelKey", LongType()), ("hotelCode", StringType()), ("hotelName", StringType()),
-                 ("countryCode", StringType()), ("hotelAttributes", StringType()),
-                 ("siteCompanyGroupId", LongType()))
-CHANNELS = _schema(("enterpriseChannelId", LongType()), ("channelName", StringType()),
+HOTELS = schema_of(("hotelKey", LongType()), ("hotelCode", StringType()), ("hotelName", StringType()),
+                   ("countryCode", StringType()), ("hotelAttributes", StringType()),
                    ("siteCompanyGroupId", LongType()))
-SUB_CHANNELS = _schema(("enterpriseSubChannelId", LongType()), ("subChannelName", StringType()),
-                       ("enterpriseChannelId", LongType()))
-HOTEL_FACTS = _schema(("date", DateType()), ("hotelKey", LongType()), ("enterpriseChannelId", LongType()),
-                      ("enterpriseSubChannelId", LongType()), ("siteCompanyGroupId", LongType()),
-                      ("fundingSource", StringType()), ("transactions", LongType()), ("roomNights", LongType()),
-                      ("revenue", MONEY), ("consumedRevenue", MONEY), ("loadedAt", TimestampNTZType()))
-FEED_ROWS = _schema(("site_id", LongType()), ("publisher", StringType()), ("report_date", StringType()),
-                    ("hotel_id", StringType()), ("hotel_chain", StringType()), ("hotel_country", StringType()),
-                    ("channel", StringType()), ("placement", StringType()), ("sub_placement", StringType()),
-                    ("transactions", StringType()), ("profit", StringType()), ("custom_decimal_4", StringType()),
-                    ("custom_integer_3", StringType()), ("fetched_at", TimestampNTZType()))
-REPORT_RESPONSES = _schema(("response_id", LongType()), ("site_id", LongType()), ("publisher", StringType()),
-                           ("slice_start", DateType()), ("slice_end", DateType()), ("http_status", IntegerType()),
-                           ("body", StringType()), ("fetched_at", TimestampNTZType()))
-FIELD_ALIASES = _schema(("publisher", StringType()), ("caller_name", StringType()), ("source_name", StringType()))
+CHANNELS = schema_of(("enterpriseChannelId", LongType()), ("channelName", StringType()),
+                     ("siteCompanyGroupId", LongType()))
+SUB_CHANNELS = schema_of(("enterpriseSubChannelId", LongType()), ("subChannelName", StringType()),
+                         ("enterpriseChannelId", LongType()))
+HOTEL_FACTS = schema_of(("date", DateType()), ("hotelKey", LongType()), ("enterpriseChannelId", LongType()),
+                        ("enterpriseSubChannelId", LongType()), ("siteCompanyGroupId", LongType()),
+                        ("fundingSource", StringType()), ("transactions", LongType()), ("roomNights", LongType()),
+                        ("revenue", MONEY), ("consumedRevenue", MONEY), ("loadedAt", TimestampNTZType()))
+FEED_ROWS = schema_of(("site_id", LongType()), ("publisher", StringType()), ("report_date", StringType()),
+                      ("hotel_id", StringType()), ("hotel_chain", StringType()), ("hotel_country", StringType()),
+                      ("channel", StringType()), ("placement", StringType()), ("sub_placement", StringType()),
+                      ("transactions", StringType()), ("profit", StringType()), ("custom_decimal_4", StringType()),
+                      ("custom_integer_3", StringType()), ("fetched_at", TimestampNTZType()))
+REPORT_RESPONSES = schema_of(("response_id", LongType()), ("site_id", LongType()), ("publisher", StringType()),
+                             ("slice_start", DateType()), ("slice_end", DateType()), ("http_status", IntegerType()),
+                             ("body", StringType()), ("fetched_at", TimestampNTZType()))
+FIELD_ALIASES = schema_of(("publisher", StringType()), ("caller_name", StringType()), ("source_name", StringType()))
 FILTER = StructType([StructField("field", StringType()), StructField("operation", StringType()),
                      StructField("value", StringType()), StructField("or_group", StringType())])
-REPORT_SPECS = _schema(("spec_id", LongType()), ("site_id", LongType()), ("site_company_group_id", LongType()),
-                       ("publisher", StringType()), ("fields", ArrayType(StringType())),
-                       ("dimensions", ArrayType(StringType())), ("filters", ArrayType(FILTER)),
-                       ("start_date", StringType()), ("end_date", StringType()))
+REPORT_SPECS = schema_of(("spec_id", LongType()), ("site_id", LongType()), ("site_company_group_id", LongType()),
+                         ("publisher", StringType()), ("fields", ArrayType(StringType())),
+                         ("dimensions", ArrayType(StringType())), ("filters", ArrayType(FILTER)),
+                         ("start_date", StringType()), ("end_date", StringType()))
+
+REPORT_REQUESTS = StructType([StructField("request_id", LongType()), *REPORT_SPECS.fields[1:]])
+REPORT_EXCHANGES = schema_of(("exchange_id", LongType()), ("path", StringType()), ("request_body", StringType()),
+                             ("http_status", IntegerType()), ("response_body", StringType()))
 
 SCHEMAS: dict[str, StructType] = {
     "hotels": HOTELS,
@@ -55,6 +59,8 @@ SCHEMAS: dict[str, StructType] = {
     "report_responses": REPORT_RESPONSES,
     "field_aliases": FIELD_ALIASES,
     "report_specs": REPORT_SPECS,
+    "report_requests": REPORT_REQUESTS,
+    "report_exchanges": REPORT_EXCHANGES,
 }
 
 
