@@ -18,7 +18,7 @@ from twinledger.sources.payloads import alias_maps, payload_status, shape_errors
 from twinledger.sources.tables import SCHEMAS, Tables, table_path
 
 
-def rows(df):
+def rows_of(df):
     return Counter(tuple(r) for r in df.collect())
 
 
@@ -40,8 +40,8 @@ def test_streamed_totals_ignore_order_and_survive_a_stop(spark, scratch, job):
         facts(spark, *batch).coalesce(1).write.mode("append").parquet(table_path(arrived, "hotel_facts"))
         found = job(spark, arrived, output)
     facts(spark, *[x for b in batches for x in b]).write.parquet(table_path(whole, "hotel_facts"))
-    assert rows(found) == rows(job(spark, whole))
-    assert rows(job(spark, arrived, output)) == rows(found)
+    assert rows_of(found) == rows_of(job(spark, whole))
+    assert rows_of(job(spark, arrived, output)) == rows_of(found)
     if job is catalog.streaming_on_time_totals:
         assert {r.date.day: (r.n_facts, r.n_dropped) for r in found.collect()} == {
             25: (3, 0), 1: (1, 1), 12: (1, 0)}
@@ -55,7 +55,7 @@ def test_comparison_upsert_resumes_and_equals_the_whole_comparison(spark, small_
     before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/staged/**/*.parquet", recursive=True)}
     found = catalog.comparison_upsert(spark, small_dir, scratch)
     left, right = catalog._sides(spark, small_dir, cfg)
-    assert rows(found) == rows(catalog.reconcile(left, right))
+    assert rows_of(found) == rows_of(catalog.reconcile(left, right))
     assert store.last_batch() > stopped
     assert all(os.stat(f).st_mtime_ns == t for f, t in before.items())
     assert store.commits().count() == store.commits().select("batch").distinct().count()
@@ -63,9 +63,33 @@ def test_comparison_upsert_resumes_and_equals_the_whole_comparison(spark, small_
 
 def test_daily_merges_resume_without_counting_twice(spark, small_dir, scratch):
     incremental.merge_warehouse(Tables(spark, small_dir), scratch, days=40)
-    found = rows(catalog.warehouse_daily_merge(spark, small_dir, scratch))
-    assert found == rows(catalog.warehouse_daily_merge(spark, small_dir))
-    assert found == rows(catalog.warehouse_daily_merge(spark, small_dir, scratch))
+    found = rows_of(catalog.warehouse_daily_merge(spark, small_dir, scratch))
+    assert found == rows_of(catalog.warehouse_daily_merge(spark, small_dir))
+    assert found == rows_of(catalog.warehouse_daily_merge(spark, small_dir, scratch))
+
+
+def arriving(rows, time_col, *, evening):
+    """The rows that arrived from 2024-03-04 on until noon of the next day, or until its end."""
+    until = "2024-03-06" if evening else "2024-03-05 12:00:00"
+    return rows.where((F.col(time_col) >= F.lit("2024-03-04").cast("timestamp_ntz"))
+                      & (F.col(time_col) < F.lit(until).cast("timestamp_ntz")))
+
+
+@pytest.mark.parametrize("job", [catalog.warehouse_daily_merge, catalog.feed_daily_merge, catalog.comparison_upsert])
+def test_rows_that_arrive_later_on_a_committed_day_count(spark, small_dir, scratch, job):
+    tables, found = Tables(spark, small_dir), None
+    for evening in (False, True):
+        folder = f"{scratch}/evening-{evening}"
+        for name in ("hotels", "channels", "sub_channels"):
+            getattr(tables, name).write.parquet(table_path(folder, name))
+        for name, time_col in (("hotel_facts", "loadedAt"), ("feed_rows", "fetched_at")):
+            rows = getattr(tables, name)
+            # some loads of the day are moved to its evening
+            moved = (F.to_date(time_col) == "2024-03-05") & (F.hash(*rows.columns) % 2 == 0)
+            late = F.when(moved, F.lit("2024-03-05 20:15:30.25").cast("timestamp_ntz")).otherwise(F.col(time_col))
+            arriving(rows.withColumn(time_col, late), time_col, evening=evening).write.parquet(table_path(folder, name))
+        before, found = found, rows_of(job(spark, folder, f"{scratch}/out"))
+    assert found == rows_of(job(spark, folder)) != before
 
 
 def test_bodies_with_text_behind_them_or_null_names(spark):

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.config import ReconcileConfig
 from twinledger.functions.dates import trailing_window
-from twinledger.operators import analysis, quality
+from twinledger.operators import analysis, diagnosis, quality
 from twinledger.operators.align import mismatches, reconcile
 from twinledger.operators.prepare import FEED_KEYS, METRICS, clean_feed, prepare_warehouse, warehouse_report
 from twinledger.operators.aggregate import regroup
 from twinledger.operators.star import star_join as join_star
-from twinledger.plans import compare, current, incremental, ingest as ingest_plan, job, ledger, service, specs
+from twinledger.plans import compare, current, incremental, ingest as ingest_plan, job, ledger, outbox, service, specs
 from twinledger.sources import payloads
 from twinledger.sources.commit_log import CommitLog
 from twinledger.sources.service import read_reports, recorded_transport
@@ -181,6 +182,45 @@ def comparison_audit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.audit_sample(reconcile_comparison(spark, base_dir), 0.01, seed=7)
 
 
+def reconcile_chosen_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily comparison with consumed revenue as a fourth metric."""
+    return compare.comparison(Tables(spark, base_dir), replace(DAILY, metrics=(*METRICS, "consumedRevenue")))
+
+
+def key_repair_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values that keep feed and warehouse rows with equal metrics apart."""
+    return diagnosis.near_keys(reconcile_comparison(spark, base_dir))
+
+
+def reconcile_repaired(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The daily comparison after rewriting feed labels and codes that the data proves wrong.
+
+    The rewrites are written to the folder ``output``.
+    """
+    left, right = _sides(spark, base_dir)
+    rewrites = diagnosis.accepted_rewrites(diagnosis.near_keys(reconcile(left, right)), right)
+    path = f"{_workspace(spark, 'reconcile_repaired', output)}/rewrites"
+    rewrites.write.mode("overwrite").parquet(path)
+    return reconcile(diagnosis.rewritten(left, spark.read.schema(rewrites.schema).parquet(path)), right)
+
+
+def mismatch_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The data fault behind each mismatching key of the daily comparison."""
+    return diagnosis.causes(Tables(spark, base_dir), DAILY)
+
+
+def mismatch_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The broadest combinations of key values in which at least half of 20 or more rows mismatch."""
+    return diagnosis.bad_segments(reconcile_comparison(spark, base_dir))
+
+
+def run_message_outbox(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The nightly job of 2024-04-01 for every tenant, with one message each in an outbox."""
+    tables = Tables(spark, base_dir)
+    return outbox.run_with_messages(tables, outbox.tenants(tables.report_specs, DAILY_AS_OF),
+                                    dt.datetime(2024, 4, 1, 6), _workspace(spark, "run_message_outbox", output))
+
+
 # --- warehouse and feed data quality ----------------------------------------------------------
 
 def star_join(spark: SparkSession, base_dir: str) -> DataFrame:

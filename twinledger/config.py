@@ -29,7 +29,8 @@ class ReconcileConfig:
     """Everything that decides a comparison's rows.
 
     ``start`` and ``end`` are inclusive.  ``label_rules`` rewrite upper-cased labels on both sides;
-    ``metric_type`` is exact decimal by default and double for the legacy behaviour.
+    ``metric_type`` is exact decimal by default and double for the legacy behaviour.  ``metrics`` are compared; ``consumedRevenue``
+    can be added.
     """
 
     site_id: int
@@ -42,6 +43,7 @@ class ReconcileConfig:
     label_rules: tuple[Rule, ...] = LABEL_RULES
     metric_type: DataType = field(default=METRIC_TYPE)
     tolerance: str = "0.01"
+    metrics: tuple[str, ...] = ("bookings", "roomNights", "revenue")
 
     @classmethod
     def trailing(cls, site_id: int, company_group_id: int, as_of: dt.date | str, days: int = 30,

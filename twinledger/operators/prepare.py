@@ -34,6 +34,9 @@ FEED_RENAMES: dict[str, str] = {
 FEED_KEYS = ("date", "hotelCode", "brand", "channelName", "subChannelName")
 WAREHOUSE_KEYS = ("date", "channelName", "subChannelName", "hotelCode", "brand")
 METRICS = ("bookings", "roomNights", "revenue")
+# Measures of the warehouse report and the fact columns they sum.
+MEASURES = {"bookings": "transactions", "roomNights": "roomNights", "revenue": "revenue",
+            "consumedRevenue": "consumedRevenue"}
 BRAND_PATH = "$.enterprise.brand"
 
 
@@ -47,13 +50,15 @@ def fill_keys(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in columns})
 
 
+def feed_condition(cfg: ReconcileConfig) -> Column:
+    """Whether a feed row is of the site and window and passes the report filters."""
+    return ((F.col("site_id") == cfg.site_id) & text_in_range("report_date", cfg.start, cfg.end)
+            & filters_condition(cfg.feed_filters))
+
+
 def select_feed(feed_rows: DataFrame, cfg: ReconcileConfig) -> DataFrame:
     """Feed rows of the site and window that pass the report filters (all pushed to the scan)."""
-    return feed_rows.where(
-        (F.col("site_id") == cfg.site_id)
-        & text_in_range("report_date", cfg.start, cfg.end)
-        & filters_condition(cfg.feed_filters)
-    )
+    return feed_rows.where(feed_condition(cfg))
 
 
 def clean_feed(rows: DataFrame, cfg: ReconcileConfig, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -68,12 +73,12 @@ def clean_feed(rows: DataFrame, cfg: ReconcileConfig, carry: tuple[str, ...] = (
         "brand",
         fold_case("channelName").alias("channelName"),
         fold_case("subChannelName").alias("subChannelName"),
-        *METRICS,
+        *cfg.metrics,
     )
     df = exclude(df, "channelName", cfg.excluded_channel)
     df = df.withColumn("subChannelName", canonical_label("subChannelName", cfg.label_rules))
     df = fill_keys(df, FEED_KEYS)
-    parsed = {m: to_number(m, cfg.metric_type) for m in METRICS}
+    parsed = {m: to_number(m, cfg.metric_type) for m in cfg.metrics}
     if isinstance(cfg.metric_type, DoubleType):
         parsed = {m: nan_to_null(c) for m, c in parsed.items()}
     return df.withColumns(parsed)
@@ -82,7 +87,7 @@ def clean_feed(rows: DataFrame, cfg: ReconcileConfig, carry: tuple[str, ...] = (
 def prepare_feed(feed_rows: DataFrame, cfg: ReconcileConfig) -> DataFrame:
     """Left side: one row per (date, hotelCode, brand, channelName, subChannelName), metrics summed."""
     cleaned = clean_feed(select_feed(feed_rows, cfg), cfg)
-    return regroup(cleaned, FEED_KEYS, METRICS, cfg.metric_type).select(*FEED_KEYS, *METRICS)
+    return regroup(cleaned, FEED_KEYS, cfg.metrics, cfg.metric_type).select(*FEED_KEYS, *cfg.metrics)
 
 
 def warehouse_hotels(hotels: DataFrame, countries: tuple[str, ...], extra: dict[str, Column] | None = None) -> DataFrame:
@@ -95,6 +100,11 @@ def warehouse_hotels(hotels: DataFrame, countries: tuple[str, ...], extra: dict[
     return dim.select("hotelKey", "hotelCode", *[c.alias(n) for n, c in cols.items()])
 
 
+def window_facts(facts: DataFrame, cfg: ReconcileConfig) -> DataFrame:
+    """Facts of the tenant and window (all pushed to the scan)."""
+    return facts.where(in_range("date", cfg.start, cfg.end) & (F.col("siteCompanyGroupId") == cfg.company_group_id))
+
+
 def join_report_dimensions(sums: DataFrame, hotels: DataFrame, channels: DataFrame, sub_channels: DataFrame,
                            countries: tuple[str, ...], extra: dict[str, Column] | None = None) -> DataFrame:
     """Give facts, or sums of them, their hotel, channel and sub-channel; those without one vanish."""
@@ -117,8 +127,6 @@ def warehouse_report(facts: DataFrame, hotels: DataFrame, channels: DataFrame, s
     becomes a few hundred rows before any join.  Sums skip nulls and an all-null sum stays null.
     Labels and codes are returned as stored.
     """
-    fact_measures = {"bookings": "transactions", "roomNights": "roomNights", "revenue": "revenue",
-                     "consumedRevenue": "consumedRevenue"}
     cond = F.lit(True)
     if start is not None:
         cond = cond & in_range("date", start, end)
@@ -129,7 +137,7 @@ def warehouse_report(facts: DataFrame, hotels: DataFrame, channels: DataFrame, s
     grouped = aggregate(
         facts.where(cond).withColumns(extra_fact_keys),
         fact_keys + list(extra_fact_keys),
-        {m: fact_measures[m] for m in measures},
+        {m: MEASURES[m] for m in measures},
         dtype=None,
     )
     joined = join_report_dimensions(grouped, hotels, channels, sub_channels, countries, extra_hotel_keys)
@@ -145,7 +153,7 @@ def prepare_warehouse(facts: DataFrame, hotels: DataFrame, channels: DataFrame,
     Groups that cleaning makes equal stay separate rows, as the warehouse side is not regrouped.
     """
     report = warehouse_report(facts, hotels, channels, sub_channels, cfg.company_group_id, cfg.start, cfg.end,
-                              cfg.warehouse_countries, measures=METRICS)
+                              cfg.warehouse_countries, measures=cfg.metrics)
     return clean_warehouse(report, cfg)
 
 
@@ -158,5 +166,5 @@ def clean_warehouse(report: DataFrame, cfg: ReconcileConfig, carry: tuple[str, .
         canonical_label("subChannelName", cfg.label_rules).alias("subChannelName"),
         strip_chars("hotelCode", "-").alias("hotelCode"),
         "brand",
-        *[F.col(m).cast(cfg.metric_type).alias(m) for m in METRICS],
+        *[F.col(m).cast(cfg.metric_type).alias(m) for m in cfg.metrics],
     )

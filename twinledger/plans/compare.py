@@ -19,6 +19,6 @@ def warehouse_side(tables: Tables, cfg: ReconcileConfig) -> DataFrame:
 
 
 def comparison(tables: Tables, cfg: ReconcileConfig) -> DataFrame:
-    """All 16 comparison columns for one site, tenant and window."""
-    return reconcile(feed_side(tables, cfg), warehouse_side(tables, cfg),
+    """All comparison columns for one site, tenant and window."""
+    return reconcile(feed_side(tables, cfg), warehouse_side(tables, cfg), metrics=cfg.metrics,
                      tolerance=cfg.tolerance, dtype=cfg.metric_type)
