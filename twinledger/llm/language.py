@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from twinledger.llm import text as hashing
 from twinledger.llm.boosting import sample
+from twinledger.llm.columns import ASIDE, put_back
 
 #: Labelled documents that the counts come from, at most.
 TRAINING_ROWS = 10_000
@@ -19,8 +20,6 @@ TRAINING_ROWS = 10_000
 LONGEST = 4
 #: A word or n-gram is known once it was seen this often.
 SEEN = 3
-#: Entries of each table, at most; the most frequent ones stay.
-ENTRIES = 1 << 17
 #: Added to every count.
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -83,7 +82,7 @@ def learned_tables(labelled: DataFrame) -> tuple[list[str], list[tuple[np.ndarra
     langs = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
     tables = []
     for size in range(LONGEST + 1):
-        own = (counts.where(F.col("size") == size).orderBy(F.desc("all"), "gram").limit(ENTRIES)
+        own = (counts.where(F.col("size") == size)
                .select("gram", *[F.coalesce(F.col("n")[x], F.lit(0)).alias(f"n{i}")
                                  for i, x in enumerate(langs)]).toArrow())
         grams = own["gram"].to_numpy().view(np.uint64)
@@ -147,12 +146,15 @@ def language(docs: DataFrame, labelled: DataFrame, keep: tuple[str, ...] = ("doc
     its log frequency in each language. A word that isn't known adds the mean of its known n-grams
     of four letters, or of three, two or one where none is known. Returns ``keep``, ``lang_pred``
     (``und`` for a null text or one without letters) and ``score``, the probability of that
-    language, or 0.
+    language, or 0. Repeated rows get the same result. Columns of ``keep`` that are named like these
+    two are left out.
     """
+    keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
     train = sample(labelled.where("text is not null and lang is not null"), "doc_id", TRAINING_ROWS)
     langs, tables = learned_tables(train)
-    schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(_scores(langs, tables), schema)
+    rows = docs.select(F.struct(*keep).alias(ASIDE), "text")
+    schema = rows.select(ASIDE, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return put_back(rows.mapInArrow(_scores(langs, tables), schema), keep, (), "lang_pred", "score")
 
 
 def held_out(key: str):

@@ -80,8 +80,9 @@ def quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     replaced. Repeated rows are scored alike. ``labelled`` has ``doc_id``, ``text`` and ``label``, 1
     for good and 0 for bad; rows with another label or without text are left out. A fifth of these rows
     calibrates the scores. A null or empty text has no size difference and gets the score that
-    belongs to none. ``labelled`` is held in memory for the time of learning. If one label is missing, every text gets the other one as its score, and 0.5 if
-    nothing is labelled. Whole texts are compressed, however long they are.
+    belongs to none. If one label is missing, every text gets the other one as its score, and 0.5 if
+    nothing is labelled. Whole texts are compressed, however long they are. ``labelled`` is held in
+    memory for the time of learning.
     """
     train = labelled.where("label in (0, 1) and text <> ''").select(
         "doc_id", "text", F.col("label").cast("int").alias("label")).persist()

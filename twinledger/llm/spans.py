@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm import text as words
+from twinledger.llm.columns import put_back, set_aside
 from twinledger.llm.storage import stored
 
 #: Words of a run.
@@ -114,7 +115,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     sentences removed wholly or in part; an own column of that name is replaced. Null texts stay
     null. Rows that repeat both doc_id and text are one document and get the same result.
     """
-    docs = docs.drop("n_removed")
+    columns, used = docs.columns, ("doc_id", "text")
+    docs = set_aside(docs, *used)
     at = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                   F.xxhash64("text").alias("own"))
     runs = (docs.where("text <> ''").select(at.alias("at"), "text")
@@ -128,8 +130,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     joined = docs.withColumn("_own", at).join(gone, F.col("_own") == F.col("_at"), "left")
     schema = docs.select(*others, "text").withColumn("n_removed", F.lit(0).cast("long")).schema
-    return joined.select(*others, "text", "_gone").mapInArrow(_cut, schema).select(
-        *docs.columns, "n_removed")
+    cut = joined.select(*others, "text", "_gone").mapInArrow(_cut, schema)
+    return put_back(cut, columns, used, "n_removed")
 
 
 def documents_without_repeats(spark, sf_dir: str) -> DataFrame:

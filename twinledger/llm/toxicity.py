@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.boosting import boosted_scores, sample
+from twinledger.llm.columns import put_back, set_aside
 
 #: Labelled documents that the model learns from, at most.
 TRAINING_ROWS = 20_000
-#: Entries of the learned lexicon, at most.
-LEXICON_WORDS = 200
 #: Lengths at which the start of a longer word can be an entry, for insults that take endings.
 STEMS = (5, 7)
 #: Evidence that an entry needs: documents labelled 1 that have it, times the log of its excess there.
@@ -41,7 +40,7 @@ def learned_lexicon(train: DataFrame) -> list[str]:
               .agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")))
     gain = F.log((F.col("a") + 0.5) / (ones + 1)) - F.log((F.col("b") + 0.5) / (zeros + 1))
     found = (counts.where((F.col("a") * gain > EVIDENCE) & (gain > math.log(4)))
-             .orderBy((F.col("a") * gain).desc(), "word").limit(LEXICON_WORDS))
+             .orderBy((F.col("a") * gain).desc(), "word"))
     return [r["word"] for r in found.collect()]
 
 
@@ -79,14 +78,15 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``labelled`` has ``doc_id``, ``text`` and ``label``, 1 for toxic; rows with a null label are left
     out. At most about TRAINING_ROWS of them are used, chosen by a hash. A null or empty text is
-    scored like any other text without insults. Only ``text`` enters the score.
+    scored like any other text without insults, and repeated rows alike. Only ``text`` enters the
+    score. All other columns stay as they are, but for an own ``score``, which is replaced.
     """
     train = sample(labelled.where("label is not null"), "doc_id", TRAINING_ROWS).persist()
     lexicon = learned_lexicon(train)
     model = boosted_scores(with_features(train, lexicon))
     train.unpersist()
-    clash = [c for c in docs.columns if c in ("score", "features", "_words")]
-    return model(with_features(docs.drop(*clash), lexicon))
+    scored = model(with_features(set_aside(docs, "text"), lexicon))
+    return put_back(scored, docs.columns, ("text",), "score")
 
 
 def labelled_texts(spark, sf_dir: str) -> DataFrame:

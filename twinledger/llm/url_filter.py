@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm.boosting import boosted_scores, sample
+from twinledger.llm.columns import put_back, set_aside
 
 #: Labelled addresses that the model learns from, at most.
 TRAINING_ROWS = 20_000
@@ -52,16 +53,17 @@ def _features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def judged(urls: DataFrame, key: str, rules=RULES) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to rows with a ``url``.
 
     The longest rule that fits decides. The addresses that rules decide are also the labelled ones
     from which the model learns, at most about TRAINING_ROWS of them, chosen by a hash of ``key``.
     It decides the rest: ``block`` where its score is 0.5 or more. A null address has an empty host
-    and path and is judged as an empty one.
+    and path and is judged as an empty one. Repeated rows are judged alike. Own columns with the names
+    of the new ones are replaced, all others stay as they are.
     """
-    own = ("host", "path", "rule", "verdict", "suffix", "features", "score", "label", "blocked", "seen")
+    columns, used = urls.columns, (key, "url")
     host, path = host_and_path(F.col("url"))
-    urls = urls.drop(*own).withColumn("host", host).withColumn("path", path)
+    urls = set_aside(urls, *used).withColumn("host", host).withColumn("path", path)
     urls = urls.withColumn("suffix", F.concat_ws(
         "/", F.substring_index("host", ".", -1), F.regexp_extract("path", "^/([a-z]{2})/", 1)))
     found = urls.withColumn("_found", longest_rule(F.col("host"), F.col("path"), rules))
@@ -73,9 +75,9 @@ def judged(urls: DataFrame, key: str, rules=RULES) -> DataFrame:
     model = boosted_scores(_features(train, suffixes))
     out = model(_features(found, suffixes))
     train.unpersist()
-    return out.withColumn("rule", F.col("_found.rule")).withColumn("verdict", F.coalesce(
-        F.col("_found.verdict"), F.when(F.col("score") >= 0.5, "block").otherwise("allow"))
-    ).drop("_found", "suffix")
+    out = out.withColumn("rule", F.col("_found.rule")).withColumn("verdict", F.coalesce(
+        F.col("_found.verdict"), F.when(F.col("score") >= 0.5, "block").otherwise("allow")))
+    return put_back(out, columns, used, "host", "path", "rule", "verdict", "score")
 
 
 def page_verdicts(spark, sf_dir: str) -> DataFrame:
