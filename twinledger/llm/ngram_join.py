@@ -43,8 +43,10 @@ COMMON = 1 << 20
 RANGES = 64
 #: Pairs compared at a time within the columns.
 PAIRS = 1 << 19
-#: Documents of a block.
+#: Documents of a column that are compared with each other, and of a block of a larger column.
 BLOCK = 512
+#: Texts of a block. Larger blocks are sent to fewer tasks; two of them and their counts fit a task.
+TEXTS = 2048
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,12 +288,12 @@ def ngram_join(docs: DataFrame) -> DataFrame:
     clusters = components(ties.union(stars))
 
     counts = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    small = counts.where(F.col("n") <= BLOCK).agg(F.sum("n")).first()[0] or 0
+    small = counts.where(F.col("n") <= TEXTS).agg(F.sum("n")).first()[0] or 0
     sized = clusters.join(counts, "component")
-    blocks = sized.where(F.col("n") <= BLOCK).select(
+    blocks = sized.where(F.col("n") <= TEXTS).select(
         "node", F.pmod(F.xxhash64("component"), F.lit(small // 256 + 1)).alias("cluster"),
         F.lit(True).alias("small"), F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")).alias("at")).union(
-        paired_blocks(labelled(sized.where(F.col("n") > BLOCK), "component"), BLOCK).select(
+        paired_blocks(labelled(sized.where(F.col("n") > TEXTS), "component"), TEXTS).select(
             "node", "group", F.lit(False), "at"))
     links = (known.join(blocks.join(nodes, "node"), "doc_id")
              .select("small", "cluster", "at", "text")
