@@ -20,6 +20,8 @@ TRAINING_ROWS = 10_000
 LONGEST = 4
 #: A word or n-gram is known once it was seen this often.
 SEEN = 3
+#: Entries of each table, at most; the most frequent ones stay. Every task gets the tables.
+ENTRIES = 1 << 17
 #: Added to every count.
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -82,7 +84,7 @@ def learned_tables(labelled: DataFrame) -> tuple[list[str], list[tuple[np.ndarra
     langs = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
     tables = []
     for size in range(LONGEST + 1):
-        own = (counts.where(F.col("size") == size)
+        own = (counts.where(F.col("size") == size).orderBy(F.desc("all"), "gram").limit(ENTRIES)
                .select("gram", *[F.coalesce(F.col("n")[x], F.lit(0)).alias(f"n{i}")
                                  for i, x in enumerate(langs)]).toArrow())
         grams = own["gram"].to_numpy().view(np.uint64)

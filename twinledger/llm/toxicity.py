@@ -12,6 +12,8 @@ from twinledger.llm.columns import put_back, set_aside
 
 #: Labelled documents that the model learns from, at most.
 TRAINING_ROWS = 20_000
+#: Entries of the learned lexicon, at most; those with the most evidence stay. Every word is looked up.
+LEXICON_WORDS = 200
 #: Lengths at which the start of a longer word can be an entry, for insults that take endings.
 STEMS = (5, 7)
 #: Evidence that an entry needs: documents labelled 1 that have it, times the log of its excess there.
@@ -40,7 +42,7 @@ def learned_lexicon(train: DataFrame) -> list[str]:
               .agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")))
     gain = F.log((F.col("a") + 0.5) / (ones + 1)) - F.log((F.col("b") + 0.5) / (zeros + 1))
     found = (counts.where((F.col("a") * gain > EVIDENCE) & (gain > math.log(4)))
-             .orderBy((F.col("a") * gain).desc(), "word"))
+             .orderBy((F.col("a") * gain).desc(), "word").limit(LEXICON_WORDS))
     return [r["word"] for r in found.collect()]
 
 
