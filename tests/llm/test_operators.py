@@ -159,7 +159,6 @@ def test_large_groups_are_cut_into_blocks(spark):
 
 def test_a_large_group_of_near_copies_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(joining, "BLOCK", 16)
-    monkeypatch.setattr(joining, "TEXTS", 16)
     rng, base = np.random.default_rng(5), passage(40, 12).split()
     rows = []
     for i in range(150):
