@@ -15,37 +15,25 @@ METRICS = ("bookings", "roomNights", "revenue")
 SUFFIXES = ("_left", "_right")
 
 
-def align(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = SUFFIXES,
-          null_safe: bool = False) -> DataFrame:
+def align(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = SUFFIXES
+          ) -> DataFrame:
     """Full outer equi-join on ``keys``; every other column gets its side's suffix.
 
     Keys are merged (taken from whichever side has them).  Every pair of rows sharing a key gives
-    one row, so repeated keys multiply.  With ``null_safe`` a null key meets a null key.
+    one row, so repeated keys multiply.
     """
     sl, sr = suffixes
     lcols = [c for c in left.columns if c not in keys]
     rcols = [c for c in right.columns if c not in keys]
-    if not null_safe:
-        lsel = left.select(*keys, *[F.col(c).alias(c + sl) for c in lcols])
-        rsel = right.select(*keys, *[F.col(c).alias(c + sr) for c in rcols])
-        return lsel.join(rsel, list(keys), "full")
-    lsel = left.select(*[F.col(k).alias(k + "__l") for k in keys], *[F.col(c).alias(c + sl) for c in lcols])
-    rsel = right.select(*[F.col(k).alias(k + "__r") for k in keys], *[F.col(c).alias(c + sr) for c in rcols])
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k + "__l").eqNullSafe(F.col(k + "__r"))
-    joined = lsel.join(rsel, cond, "full")
-    merged = [F.when(F.col(f"__has{sl}"), F.col(k + "__l")).otherwise(F.col(k + "__r")).alias(k) for k in keys]
-    return (
-        joined.withColumn(f"__has{sl}", F.col(lcols[0] + sl).isNotNull() if lcols else F.lit(True))
-        .select(*merged, *[c + sl for c in lcols], *[c + sr for c in rcols])
-    )
+    lsel = left.select(*keys, *[F.col(c).alias(c + sl) for c in lcols])
+    rsel = right.select(*keys, *[F.col(c).alias(c + sr) for c in rcols])
+    return lsel.join(rsel, list(keys), "full")
 
 
 def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str] = JOIN_KEYS,
               metrics: Sequence[str] = METRICS, carry: Sequence[str] = ("brand",), tolerance: str = "0.01",
-              dtype: DataType = METRIC_TYPE, suffixes: tuple[str, str] = SUFFIXES,
-              null_safe: bool = False) -> DataFrame:
+              dtype: DataType = METRIC_TYPE, suffixes: tuple[str, str] = SUFFIXES
+              ) -> DataFrame:
     """Compare two prepared sides.
 
     Output columns: the keys; for each side the carried columns then the metrics; one ``_diff``
@@ -55,7 +43,7 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str] = JOIN_KEYS
     """
     sl, sr = suffixes
     cols = list(carry) + list(metrics)
-    joined = align(left.select(*keys, *cols), right.select(*keys, *cols), keys, suffixes, null_safe)
+    joined = align(left.select(*keys, *cols), right.select(*keys, *cols), keys, suffixes)
     side_cols = []
     for s in (sl, sr):
         side_cols += [F.col(c + s) for c in carry]

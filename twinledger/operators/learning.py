@@ -37,7 +37,7 @@ def brand_spelling_map(feed_rows: DataFrame, hotels: DataFrame) -> DataFrame:
     the warehouse hotel with that code, whose brand attribute is the candidate.  Counts are
     aggregated per (spelling, candidate) pair, so a popular brand adds rows to one small group
     rather than to one task.  A spelling maps to its most frequent candidate; ``share`` is the
-    part of the spelling's evidence that this candidate holds.
+    part of the spelling's evidence that this candidate holds.  Ties go to the last brand by name.
     """
     dim = hotel_dimension(hotels, "hotelCode", "hotelAttributes").select(
         F.translate("hotelCode", "-", "").alias("code"),
@@ -49,7 +49,7 @@ def brand_spelling_map(feed_rows: DataFrame, hotels: DataFrame) -> DataFrame:
         F.sum("count").alias("n_rows"), F.count("*").alias("n_hotels"))
     totals = pairs.groupBy("feed_brand").agg(F.sum("n_rows").alias("spelling_rows"))
     best = pairs.groupBy("feed_brand").agg(F.max_by(F.struct("warehouse_brand", "n_rows", "n_hotels"),
-                                                    F.col("n_rows")).alias("b"))
+                                                    F.struct("n_rows", "warehouse_brand")).alias("b"))
     return best.join(totals, "feed_brand").select(
         "feed_brand", F.col("b.warehouse_brand").alias("warehouse_brand"), F.col("b.n_hotels").alias("n_hotels"),
         F.col("b.n_rows").alias("n_rows"), (F.col("b.n_rows") / F.col("spelling_rows")).alias("share"),
