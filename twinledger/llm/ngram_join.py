@@ -12,7 +12,10 @@ for a link:
    form a star, and no two documents of a star need to be compared again.
 4. Within a column, pairs are dropped whose sizes in 64 ranges of the shingle space can't add up to
    that overlap. The others tie documents into clusters.
-5. Each cluster is cut into blocks of documents. A task gets the texts of two blocks, accumulates
+5. Long documents fill 64 ranges evenly, so that nearly any two seem to fit. The documents of each
+   cluster are therefore held against each other again by the sizes of ranges that hold a few
+   shingles each, which parts most clusters of long documents.
+6. Each cluster is cut into blocks of documents. A task gets the texts of two blocks, accumulates
    the overlap counts of their documents, and returns the links as a spanning forest.
 
 Large columns are cut into blocks like clusters, so no task gets more than two blocks of either.
@@ -41,6 +44,10 @@ COUNTED = 1 << 22
 COMMON = 1 << 20
 #: Ranges of the shingle space whose sizes bound an overlap.
 RANGES = 64
+#: Shingles in a range, at most on average, where long documents are compared by finer ranges.
+IN_RANGE = 8
+#: Shingles counted at a time in the product of two blocks.
+COLUMNS = 1 << 20
 #: Pairs compared at a time within the columns.
 PAIRS = 1 << 19
 #: Documents of a block.
@@ -90,6 +97,28 @@ def _node(grams: np.ndarray) -> int:
     return int(words.mix(np.add.reduce(words.mix(grams), keepdims=True)).view(np.int64)[0])
 
 
+def _fine_ranges(grams: np.ndarray) -> bytes:
+    """Sizes of a long document's ranges, of which there are RANGES times a power of two."""
+    bits = (RANGES - 1).bit_length() + ((len(grams) - 1) // (RANGES * IN_RANGE)).bit_length()
+    return np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16).tobytes()
+
+
+def _most_shared(ranges: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The most shingles that the documents ``a[i]`` and ``b[i]`` can share by the sizes of their ranges."""
+    widths = np.array([len(x) for x in ranges])
+    width, most = np.minimum(widths[a], widths[b]), np.zeros(len(a), np.int64)
+    for w in np.unique(width):
+        pairs = np.flatnonzero(width == w)
+        used, index = np.unique(np.concatenate((a[pairs], b[pairs])), return_inverse=True)
+        # neighbouring ranges of a longer document are added up to as many as the shorter one has
+        sizes = np.stack([ranges[i].reshape(w, -1).sum(axis=1, dtype=np.uint16) for i in used])
+        step = max(1, PAIRS * RANGES // int(w))
+        for k in range(0, len(pairs), step):
+            x, y = index[:len(pairs)][k:k + step], index[len(pairs):][k:k + step]
+            most[pairs[k:k + step]] = np.minimum(sizes[x], sizes[y]).sum(axis=1, dtype=np.int64)
+    return most
+
+
 def _rows(common: tuple[np.ndarray, np.ndarray]):
     """Make the function that turns texts into nodes with their sizes and rarest shingles."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,6 +131,7 @@ def _rows(common: tuple[np.ndarray, np.ndarray]):
                 ranges = np.bincount(row * RANGES + (grams >> np.uint64(58)).astype(np.int64),
                                      minlength=len(sizes) * RANGES)
                 ranges = np.minimum(ranges, 65535).astype(np.uint16).reshape(-1, RANGES)
+                fine = [_fine_ranges(grams[a:b]) if b - a > RANGES * IN_RANGE else None for a, b in zip(at[:-1], at[1:])]
                 count = np.zeros(len(grams), np.uint16)
                 if len(known):
                     place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
@@ -114,11 +144,11 @@ def _rows(common: tuple[np.ndarray, np.ndarray]):
                     rare.append(own[np.argsort(count[a:b], kind="stable")[:keep]].view(np.int64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[first:end], pa.array(sizes), pa.array(nodes, pa.int64()),
-                    pa.array([x.tobytes() for x in ranges], pa.binary()),
+                    pa.array([x.tobytes() for x in ranges], pa.binary()), pa.array(fine, pa.binary()),
                     pa.ListArray.from_arrays(
                         np.concatenate(([0], np.cumsum([len(x) for x in rare]))).astype(np.int32),
                         np.concatenate(rare))],
-                    ["doc_id", "n_shingles", "node", "ranges", "rare"])
+                    ["doc_id", "n_shingles", "node", "ranges", "fine", "rare"])
     return rows
 
 
@@ -146,14 +176,20 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stars(known: DataFrame, nodes: DataFrame, large: DataFrame) -> DataFrame:
-    """Links of the nodes in large columns to the first node of one or two of these columns."""
-    pairs = large.groupBy("node").agg(F.array_distinct(F.array(
+    """Links of the nodes in large columns to the first node of one or two of these columns.
+
+    The lists of documents are written before their texts are fetched. Their sizes are then known, and
+    a short list is sent to the texts, so that the texts of all other documents stay where they are.
+    """
+    pairs = stored(large.groupBy("node").agg(F.array_distinct(F.array(
         F.min("low"), F.max_by("low", F.struct("n", "low")))).alias("low")).select(
         "node", F.explode("low").alias("centre")).where("node <> centre")
-    centres = (known.join(pairs.select(F.col("centre").alias("node")).distinct().join(nodes, "node"), "doc_id")
-               .select(F.col("node").alias("centre"), F.col("text").alias("other")).dropDuplicates(["centre"]))
-    return (known.join(pairs.join(nodes, "node"), "doc_id").join(centres, "centre")
-            .select("text", "other").mapInArrow(_exact, "a long, b long"))
+        .join(nodes, "node").select("doc_id", "centre"), "pairs")
+    listed = stored(pairs.select(F.col("centre").alias("node")).distinct().join(nodes, "node"), "listed")
+    centres = stored(known.join(listed, "doc_id").select(F.col("node").alias("centre"), F.col("text").alias("other"))
+                     .dropDuplicates(["centre"]), "centres")
+    return known.join(pairs, "doc_id").join(centres, "centre").select("text", "other").mapInArrow(
+        _exact, "a long, b long")
 
 
 def paired_blocks(members: DataFrame, size: int) -> DataFrame:
@@ -180,8 +216,7 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tied(table: pa.Table) -> pa.RecordBatch:
         nodes, index = np.unique(table["node"].to_numpy(), return_inverse=True)
         sizes = table["n_shingles"].to_numpy()
-        ranges = np.frombuffer(b"".join(table["ranges"].to_pylist()), np.uint16)
-        ranges = ranges.reshape(-1, RANGES)
+        ranges = [np.frombuffer(x, np.uint16) for x in table["ranges"].to_pylist()]
         part = table["part"].to_numpy()
         new = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         lengths = np.diff(np.append(new, len(part)))
@@ -199,7 +234,7 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             need = _overlap_needed(sizes[a], sizes[b])
             fits = need <= np.minimum(sizes[a], sizes[b])
             a, b, need = a[fits], b[fits], need[fits]
-            most = np.minimum(ranges[a], ranges[b]).sum(axis=1, dtype=np.int64)
+            most = _most_shared(ranges, a, b)
             fits = (most >= need) | (np.maximum(sizes[a], sizes[b]) >= 65535)
             label = label[forest(len(nodes), np.concatenate((index[a[fits]], np.arange(len(nodes)))),
                                  np.concatenate((index[b[fits]], label)))]
@@ -221,28 +256,37 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tied(held)
 
 
-def _product(table: pa.Table) -> pa.Table:
-    """Accumulate the overlap counts of all texts of a task, and link them as a forest."""
-    sets = []
-    for first, end, units, bounds in words.slices(table["text"].combine_chunks()):
-        grams, at = words.shingles(units, bounds)
-        sets += [grams[a:b] for a, b in zip(at[:-1], at[1:])]
-    nodes, one = np.unique(np.array([_node(x) for x in sets]), return_index=True)
-    sets = [sets[i] for i in one]
-    sizes = np.array([len(x) for x in sets])
-    row = np.repeat(np.arange(len(sets)), sizes)
+def _add_overlaps(overlap: np.ndarray, sets: list[np.ndarray]) -> None:
+    """Add the number of shingles that each two of the sets share."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[column] > 1
     row, column = row[shared], (np.cumsum(counts > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
     width = 2048
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, (start, start + width))
         block = np.zeros((len(sets), width), np.float32)
         block[row[a:b], column[a:b] - start] = 1
         overlap += block @ block.T
+
+
+def _product(table: pa.Table) -> pa.Table:
+    """Accumulate the overlap counts of all texts of a task, and link them as a forest."""
+    sets = []
+    for first, end, units, bounds in words.slices(table["text"].combine_chunks()):
+        grams, at = words.shingles(units, bounds)
+        sets += [grams[a:b] for a, b in zip(at[:-1], at[1:])]
+    nodes, one = np.unique(np.array([_node(x) for x in sets]), return_index=True)
+    sets = [sets[i] for i in one]
+    sizes = np.array([len(x) for x in sets])
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    steps = int(sizes.sum()) // COLUMNS + 1
+    limits = np.array([k * ((1 << 64) // steps) for k in range(1, steps)], np.uint64)
+    cuts = [np.concatenate(([0], np.searchsorted(x, limits), [len(x)])) for x in sets]
+    for k in range(steps):
+        _add_overlaps(overlap, [x[c[k]:c[k + 1]] for x, c in zip(sets, cuts)])
     a, b = np.nonzero(np.triu(overlap >= _overlap_needed(sizes[:, None], sizes[None, :]), 1))
     label = forest(len(nodes), a, b)
     own = label != np.arange(len(nodes))
@@ -261,7 +305,7 @@ def ngram_join(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id is not null")
     rows = stored(docs.mapInArrow(_rows(_common(known)), "doc_id long, n_shingles long, node long, "
-                                  "ranges binary, rare array<long>"), "nodes")
+                                  "ranges binary, fine binary, rare array<long>"), "nodes")
     full = rows.where("n_shingles > 0 and doc_id is not null")
 
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -278,22 +322,35 @@ def ngram_join(docs: DataFrame) -> DataFrame:
         return members.join(labels, "node", "left").select(
             F.col(group).alias("group"), "node", F.coalesce("label", "node").alias("label"))
 
-    sizes = one.select("node", "n_shingles", "ranges").dropDuplicates(["node"])
+    sizes = one.select("node", "n_shingles", "ranges", "fine").dropDuplicates(["node"])
     parts = met.where(F.col("n") <= BLOCK).select(F.col("gram").alias("part"), "node").union(
         paired_blocks(labelled(large, "gram"), BLOCK).select(F.xxhash64("group", "at"), "node"))
-    ties = (parts.join(sizes, "node").select("part", "node", "n_shingles", "ranges")
-            .repartition("part").sortWithinPartitions("part").mapInArrow(_ties, "a long, b long"))
-    clusters = components(ties.union(stars))
+
+    def tied(parts: DataFrame, ranges) -> DataFrame:
+        return (parts.join(sizes.select("node", "n_shingles", ranges.alias("ranges")), "node")
+                .select("part", "node", "n_shingles", "ranges")
+                .repartition("part").sortWithinPartitions("part").mapInArrow(_ties, "a long, b long"))
+
+    def with_counts(clusters: DataFrame) -> DataFrame:
+        return clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component")
+
+    rough = with_counts(components(tied(parts, F.col("ranges")).union(stars)))
+    parts = rough.where(F.col("n") <= BLOCK).select(F.col("component").alias("part"), "node").union(
+        paired_blocks(labelled(rough.where(F.col("n") > BLOCK), "component"), BLOCK).select(
+            F.xxhash64("group", "at"), "node"))
+    clusters = components(tied(parts, F.coalesce("fine", "ranges")).union(stars))
 
     counts = clusters.groupBy("component").agg(F.count("*").alias("n"))
     small = counts.where(F.col("n") <= BLOCK).agg(F.sum("n")).first()[0] or 0
-    sized = clusters.join(counts, "component")
+    sized = with_counts(clusters)
     blocks = sized.where(F.col("n") <= BLOCK).select(
         "node", F.pmod(F.xxhash64("component"), F.lit(small // 256 + 1)).alias("cluster"),
         F.lit(True).alias("small"), F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")).alias("at")).union(
         paired_blocks(labelled(sized.where(F.col("n") > BLOCK), "component"), BLOCK).select(
             "node", "group", F.lit(False), "at"))
-    links = (known.join(blocks.join(nodes, "node"), "doc_id")
+    # written before the texts are fetched, for the same reason as the lists of the stars
+    listed = stored(blocks.join(nodes, "node").drop("node"), "blocks")
+    links = (known.join(listed, "doc_id")
              .select("small", "cluster", "at", "text")
              .groupBy("small", "cluster", "at").applyInArrow(_product, "a long, b long"))
 
