@@ -61,6 +61,25 @@ def test_comparison_upsert_resumes_and_equals_the_whole_comparison(spark, small_
     assert store.commits().count() == store.commits().select("batch").distinct().count()
 
 
+def write_facts(spark, folder, loads):
+    """Tables made up for a test: one fact of 2024-01-01 for each load day in ``loads``, each of another hotel."""
+    tables = {"hotel_facts": facts(spark, *[(1, load) for load in loads]).withColumn(
+                  "hotelKey", F.dayofmonth("loadedAt").cast("bigint"))}
+    rows = {"hotels": [(load, f"H{load}", "made up", "USA", "{}", 71) for load in loads],
+            "channels": [(2, "Meta", 71)], "sub_channels": [(3, "Generic", 2)], "feed_rows": []}
+    for name, values in rows.items():
+        tables[name] = spark.createDataFrame(values, SCHEMAS[name])
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(table_path(folder, name))
+
+
+def test_upsert_writes_only_what_an_arrival_day_changes(spark, scratch):
+    write_facts(spark, f"{scratch}/in", range(2, 10))
+    found = catalog.comparison_upsert(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(r.hotelCode for r in found.collect()) == [f"H{load}" for load in range(2, 10)]
+    assert spark.read.parquet(f"{scratch}/out/staged").count() == 8
+
+
 def test_daily_merges_resume_without_counting_twice(spark, small_dir, scratch):
     incremental.merge_warehouse(Tables(spark, small_dir), scratch, days=40)
     found = rows_of(catalog.warehouse_daily_merge(spark, small_dir, scratch))
