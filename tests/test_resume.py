@@ -87,6 +87,14 @@ def test_daily_merges_resume_without_counting_twice(spark, small_dir, scratch):
     assert found == rows_of(catalog.warehouse_daily_merge(spark, small_dir, scratch))
 
 
+def test_a_backlog_of_load_days_is_summed_into_one_base(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 3)
+    write_facts(spark, f"{scratch}/in", range(2, 10))
+    found = catalog.warehouse_daily_merge(spark, f"{scratch}/in", f"{scratch}/out")
+    assert {(r.hotelCode, r.bookings) for r in found.collect()} == {(f"H{load}", 2) for load in range(2, 10)}
+    assert len(glob.glob(f"{scratch}/out/data/run=base-*")) == 1
+
+
 def arriving(rows, time_col, *, evening):
     """The rows that arrived from 2024-03-04 on until noon of the next day, or until its end."""
     until = "2024-03-06" if evening else "2024-03-05 12:00:00"
