@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from twinledger import catalog
 from twinledger.operators.learning import anomaly_scores
+from twinledger.operators.quality import duplicate_rows
 from twinledger.plans import incremental
 from twinledger.sources.commit_log import CommitLog
 from twinledger.sources.payloads import alias_maps, payload_status, shape_errors
@@ -143,3 +144,12 @@ def test_anomaly_score_ranks_the_unusual_gap_first(spark):
     first, second = anomaly_scores(df).limit(2).collect()
     assert (first.hotelCode, first.date, second.hotelCode) == ("B", "2024-01-09", "A")
     assert first.score > 5 > second.score
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped_whole(spark, capsys):
+    # made-up rows; the hash of a row with nulls does not tell which column is null
+    rows = [("a", None, 1), ("a", None, 1), (None, "a", 1), ("b", "c", 2), (None, None, None), (None, None, None)]
+    found = duplicate_rows(spark.createDataFrame(rows, "x string, y string, n int"))
+    assert rows_of(found) == Counter([("a", None, 1, 2), (None, None, None, 2)])
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out

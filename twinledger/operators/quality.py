@@ -14,6 +14,8 @@ from twinledger.functions.labels import LABEL_RULES, Rule, canonical_label
 from twinledger.functions.numbers import METRIC_TYPE, is_plain_number
 from twinledger.operators.star import bounded_broadcast, hotel_dimension
 
+MAX_BROADCAST_HASHES = 2_000_000  # about 50 MB
+
 
 def _money(col: Column) -> Column:
     return col.cast(METRIC_TYPE)
@@ -60,9 +62,17 @@ def sub_channel_owner_conflicts(facts: DataFrame, sub_channels: DataFrame) -> Da
 
 
 def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Groups of identical rows (nulls equal) with more than one member, and their size."""
+    """Groups of identical rows (nulls equal) with more than one member, and their size.
+
+    Rows are counted by a hash first, as tables of whole rows take several times the memory. Only rows whose
+    hash repeats are then grouped by their columns.
+    """
     cols = list(columns or df.columns)
-    return df.groupBy(*cols).agg(F.count("*").alias("n_copies")).where(F.col("n_copies") > 1)
+    hashed = df.select(*cols, F.xxhash64(*cols).alias("_row_hash"))
+    repeated = hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash")
+    few = repeated.limit(MAX_BROADCAST_HASHES + 1).count() <= MAX_BROADCAST_HASHES
+    suspects = hashed.join(repeated.hint("broadcast" if few else "shuffle_hash"), "_row_hash", "left_semi")
+    return suspects.groupBy(*cols).agg(F.count("*").alias("n_copies")).where(F.col("n_copies") > 1)
 
 
 def late_facts(facts: DataFrame, late_after_days: int = 3) -> DataFrame:
