@@ -96,6 +96,18 @@ def test_a_backlog_of_load_days_is_summed_into_one_base(spark, scratch, monkeypa
     assert len(glob.glob(f"{scratch}/out/data/run=base-*")) == 1
 
 
+def test_calls_of_one_fetch_day_are_summed_into_a_base_too(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
+    # made-up report rows
+    rows = [(4101, "made up", "2024-01-01", "H1", "B", "US", "Main", "Meta", "Generic", "1", "10", "10", "2",
+             dt.datetime(2024, 1, fetched)) for fetched in (2, 3, 4)]
+    spark.createDataFrame(rows, SCHEMAS["feed_rows"]).write.parquet(table_path(f"{scratch}/in", "feed_rows"))
+    for n in (1, 2, 3):
+        found = incremental.merge_feed(Tables(spark, f"{scratch}/in"), f"{scratch}/out", catalog.DAILY, days=1)
+        assert [r.bookings for r in found.collect()] == [n]
+    assert len(glob.glob(f"{scratch}/out/data/run=base-*")) == 1
+
+
 def arriving(rows, time_col, *, evening):
     """The rows that arrived from 2024-03-04 on until noon of the next day, or until its end."""
     until = "2024-03-06" if evening else "2024-03-05 12:00:00"
