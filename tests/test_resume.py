@@ -96,6 +96,22 @@ def test_a_backlog_of_load_days_is_summed_into_one_base(spark, scratch, monkeypa
     assert len(glob.glob(f"{scratch}/out/data/run=base-*")) == 1
 
 
+def test_a_backlog_of_load_days_shares_its_files(spark, scratch):
+    write_facts(spark, f"{scratch}/in", range(2, 10))
+    assert catalog.warehouse_daily_merge(spark, f"{scratch}/in", f"{scratch}/out").count() == 8
+    assert 0 < len(glob.glob(f"{scratch}/out/*/run=days-*/**/*.parquet", recursive=True)) < 8
+
+
+def test_merges_go_on_in_folders_with_files_for_each_day(spark, scratch):
+    write_facts(spark, f"{scratch}/in", range(2, 10))
+    found = catalog.warehouse_daily_merge(spark, f"{scratch}/in")
+    store = CommitLog(spark, f"{scratch}/out")
+    last = Tables(spark, f"{scratch}/in").hotel_facts.agg(F.max(incremental.time_number("loadedAt"))).first()[0]
+    store.write("staged", "days-1", found.withColumn("batch", F.lit(last)), partition_by=["batch"])
+    store.commit("days-1", last)
+    assert rows_of(catalog.warehouse_daily_merge(spark, f"{scratch}/in", f"{scratch}/out")) == rows_of(found)
+
+
 def test_calls_of_one_fetch_day_are_summed_into_a_base_too(spark, scratch, monkeypatch):
     monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
     # made-up report rows
