@@ -79,3 +79,12 @@ def test_byte_pairs_match_the_library():
         assert ids == wanted.encode_ordinary(value)
         assert pairs.decode(ids) == value.encode()
     assert pairs.encode(None) == []
+
+
+def test_words_of_letters_are_encoded_without_a_search(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "Every WORD here has only letters"
+    wanted = packing.WordEncoder(path).tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(packing, "PARTS", None)
+    found = packing.WordEncoder(path)([text])[0]
+    assert np.frombuffer(found, "<u4").tolist() == [*wanted, 2]

@@ -94,9 +94,13 @@ class WordEncoder:
             self.parts.update(zip(group, (units[a:b] for a, b in itertools.pairwise(cuts))))
 
     def _learn(self, words: set[str]) -> None:
-        plain = {x: PARTS.findall(x.lower()) for x in words if PLAIN.fullmatch(x)}
-        self._learn_parts(list(set().union(*plain.values()).difference(self.parts)))
+        # most words have only letters, and are one part without a search
+        whole = {x: x.lower() for x in words if x.isascii() and x.isalpha()}
+        words = words.difference(whole)
+        plain = {x: tuple(PARTS.findall(x.lower())) for x in words if PLAIN.fullmatch(x)}
+        self._learn_parts(list(set(whole.values()).union(*plain.values()).difference(self.parts)))
         part = self.parts.__getitem__
+        self.words.update(zip(whole, map(part, whole.values())))
         self.words.update((x, b"".join(map(part, own))) for x, own in plain.items())
         others = [x for x in words if x not in plain]
         self.words.update(zip(others, (x.tobytes() for x in self._encoded(others))))
