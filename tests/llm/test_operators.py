@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 
 from twinledger.llm import ngram_join as joining
+from twinledger.llm import spans
 from twinledger.llm.boosting import boosted_scores
 from twinledger.llm.language import language
 from twinledger.llm.ngram_join import ngram_join, paired_blocks
 from twinledger.llm.packing import WordEncoder, pack
 from twinledger.llm.shards import row_bytes, shards, write_shards
 from twinledger.llm.spans import without_repeats
+from twinledger.llm.storage import stored
 from twinledger.llm.vector_join import vector_join
 
 
@@ -38,6 +40,20 @@ def test_repeated_passages_stay_once(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_only_runs_that_occur_again_are_moved_with_their_places(spark, monkeypatch):
+    written = {}
+
+    def kept(df, name):
+        written[name] = stored(df, name)
+        return written[name]
+
+    monkeypatch.setattr(spans, "stored", kept)
+    rows = [(i, passage(20 + i)) for i in range(9)] + [(9, passage(20))]
+    assert [r.doc_id for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+            if r.n_removed] == [9]
+    assert {r["at"].doc for r in written["again"].collect()} == {0, 9}
+
+
 def test_repeated_passages_are_found_inside_sentences(spark):
     def loose(seed: int, n: int) -> str:
         return passage(seed, 9).replace(".", "")[:6 * n].rsplit(" ", 1)[0]

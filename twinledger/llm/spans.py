@@ -122,10 +122,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = (docs.where("text <> ''").select(at.alias("at"), "text")
             .mapInArrow(_found, "at struct<doc:long,own:long>, first int, gram long"))
     place = F.struct("at", "first")
-    # written first, so that the join deals both sides out itself and can split a very common run
-    origin = stored(runs.groupBy("gram").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+    # most runs occur once, so their hashes are counted alone before any places are moved; all three tables are
+    # written first, so that each join deals both sides out itself and can split a very common run
+    often = stored(runs.groupBy("gram").count().where("count > 1").select("gram"), "often")
+    again = stored(runs.join(often, "gram"), "again")
+    origin = stored(again.groupBy("gram").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
                     .where("origin <> latest").select("gram", "origin"), "repeats")
-    gone = (runs.join(origin, "gram").where(place != F.col("origin"))
+    gone = (again.join(origin, "gram").where(place != F.col("origin"))
             .groupBy(F.col("at").alias("_at")).agg(F.collect_set("first").alias("_gone")))
     others = [c for c in docs.columns if c != "text"]
     joined = docs.withColumn("_own", at).join(gone, F.col("_own") == F.col("_at"), "left")
