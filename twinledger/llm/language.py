@@ -24,6 +24,8 @@ SEEN = 3
 ENTRIES = 1 << 17
 #: Added to every count.
 SMOOTHING = 0.5
+#: Bytes of text whose n-grams are counted together. Counting them takes about a hundred times as many.
+COUNTED_BYTES = 1 << 18
 UNKNOWN = "und"
 
 
@@ -58,7 +60,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words (size 0) and n-grams by language."""
     for batch in batches:
         langs = np.array(batch.column(1).to_pylist(), dtype=object)
-        for first, end, _, _ in hashing.slices(batch.column(0), 1 << 21):
+        for first, end, _, _ in hashing.slices(batch.column(0), COUNTED_BYTES):
             units, bounds = _letters(batch.column(0)[first:end].to_pylist())
             starts, ends = hashing.edges(_in_word(units), bounds)
             hashed = hashing.mix(units)
@@ -104,7 +106,8 @@ def _lookup(table: tuple[np.ndarray, np.ndarray], found: np.ndarray) -> tuple[np
     return known[place] == found, place
 
 
-def _scores(langs: list[str], tables: list[tuple[np.ndarray, np.ndarray]]):
+def _scores(langs: list[str], tables: list[tuple[np.ndarray, np.ndarray]], kept: int = 1):
+    """Make the function that scores the texts in the last column and returns the first ``kept`` columns."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
@@ -135,8 +138,8 @@ def _scores(langs: list[str], tables: list[tuple[np.ndarray, np.ndarray]]):
                 best += [langs[k] if t and langs else UNKNOWN for k, t in zip(top, there)]
                 share += np.where(there & bool(langs), score, 0.0).tolist()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(best, pa.string()), pa.array(share, pa.float64())],
-                [*batch.schema.names[:-1], "lang_pred", "score"])
+                [*batch.columns[:kept], pa.array(best, pa.string()), pa.array(share, pa.float64())],
+                [*batch.schema.names[:kept], "lang_pred", "score"])
     return scored
 
 
@@ -154,9 +157,12 @@ def language(docs: DataFrame, labelled: DataFrame, keep: tuple[str, ...] = ("doc
     keep = tuple(c for c in keep if c not in ("lang_pred", "score"))
     train = sample(labelled.where("text is not null and lang is not null"), "doc_id", TRAINING_ROWS)
     langs, tables = learned_tables(train)
-    rows = docs.select(F.struct(*keep).alias(ASIDE), "text")
-    schema = rows.select(ASIDE, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return put_back(rows.mapInArrow(_scores(langs, tables), schema), keep, (), "lang_pred", "score")
+    # a text that is kept is sent once, not in the struct as well
+    others = [c for c in keep if c != "text"]
+    rows = docs.select(F.struct(*(others or [F.lit(0)])).alias(ASIDE), "text")
+    back = rows.columns[:1 + ("text" in keep)]
+    schema = rows.select(*back, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return put_back(rows.mapInArrow(_scores(langs, tables, len(back)), schema), keep, ("text",), "lang_pred", "score")
 
 
 def held_out(key: str):

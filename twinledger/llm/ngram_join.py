@@ -50,6 +50,8 @@ IN_RANGE = 8
 COLUMNS = 1 << 20
 #: Pairs compared at a time within the columns.
 PAIRS = 1 << 19
+#: Sizes of ranges compared at a time.
+SIZES = 1 << 22
 #: Documents of a block.
 BLOCK = 512
 
@@ -59,12 +61,14 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
-        grams, counts = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]),
-                                  return_counts=True)
+        grams = np.concatenate(held or [np.zeros(0, np.uint64)])
         held.clear()
-        again = counts > 1
-        return pa.RecordBatch.from_arrays([pa.array(grams[again].view(np.int64)),
-                                           pa.array(counts[again])], ["gram", "n"])
+        grams.sort()
+        # most shingles differ from both neighbours and go before the others are counted
+        same = np.zeros(len(grams) + 1, bool)
+        same[1:-1] = grams[1:] == grams[:-1]
+        grams, counts = np.unique(grams[same[1:] | same[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
     for batch in batches:
         for _, _, units, bounds in words.slices(batch.column(0)):
@@ -112,7 +116,7 @@ def _most_shared(ranges: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.n
         used, index = np.unique(np.concatenate((a[pairs], b[pairs])), return_inverse=True)
         # neighbouring ranges of a longer document are added up to as many as the shorter one has
         sizes = np.stack([ranges[i].reshape(w, -1).sum(axis=1, dtype=np.uint16) for i in used])
-        step = max(1, PAIRS * RANGES // int(w))
+        step = max(1, SIZES // int(w))
         for k in range(0, len(pairs), step):
             x, y = index[:len(pairs)][k:k + step], index[len(pairs):][k:k + step]
             most[pairs[k:k + step]] = np.minimum(sizes[x], sizes[y]).sum(axis=1, dtype=np.int64)

@@ -24,8 +24,8 @@ DEPTH = 4
 TOGETHER = 1 << 21
 #: Ends every document.
 END = np.array([2], "<u4").tobytes()
-#: Characters of encoded words that a worker remembers.
-REMEMBERED = 1 << 23
+#: Characters of encoded words that a worker remembers. They take about twenty times as many bytes.
+REMEMBERED = 3 << 21
 
 #: Combinations of at most DEPTH levels that fill a window, as counts by level.
 COMBINATIONS = np.array([np.bincount(x, minlength=LEVELS + 1)[1:] for n in range(1, DEPTH + 1)
@@ -65,7 +65,8 @@ class WordEncoder:
 
     The tokenizer drops white space and never joins what it parts, so words are encoded one by one,
     and repeated words only once. Plain words are cut into the tokenizer's own parts first, which
-    words share. What was encoded is remembered until REMEMBERED characters are.
+    words share. A part is also a word, so both are remembered in one place, until they have
+    REMEMBERED characters.
     """
 
     def __init__(self, path: str) -> None:
@@ -77,7 +78,6 @@ class WordEncoder:
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[k for x, k in self.tokenizer.get_vocab().items() if x.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
         self.held = 0
 
     def _encoded(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -91,30 +91,29 @@ class WordEncoder:
         for group, ids in zip(groups, self._encoded([" ".join(x) for x in groups])):
             cuts = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
             units = ids.tobytes()
-            self.parts.update(zip(group, (units[a:b] for a, b in itertools.pairwise(cuts))))
+            self.words.update(zip(group, (units[a:b] for a, b in itertools.pairwise(cuts))))
+            self.held += sum(map(len, group))
 
     def _learn(self, words: set[str]) -> None:
         # most words have only letters, and are one part without a search
         whole = {x: x.lower() for x in words if x.isascii() and x.isalpha()}
         words = words.difference(whole)
         plain = {x: tuple(PARTS.findall(x.lower())) for x in words if PLAIN.fullmatch(x)}
-        self._learn_parts(list(set(whole.values()).union(*plain.values()).difference(self.parts)))
-        part = self.parts.__getitem__
-        self.words.update(zip(whole, map(part, whole.values())))
-        self.words.update((x, b"".join(map(part, own))) for x, own in plain.items())
+        self._learn_parts(list(set(whole.values()).union(*plain.values()).difference(self.words)))
+        part = self.words.__getitem__
+        joined = {x: part(low) for x, low in whole.items() if x != low}
+        joined.update((x, b"".join(map(part, own))) for x, own in plain.items() if own != (x,))
         others = [x for x in words if x not in plain]
-        self.words.update(zip(others, (x.tobytes() for x in self._encoded(others))))
+        joined.update(zip(others, (x.tobytes() for x in self._encoded(others))))
+        self.words.update(joined)
+        self.held += sum(map(len, joined))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(x or "").replace("\n", " ").split(" ") for x in texts]
         new = set().union(*split).difference(self.words)
-        size = sum(map(len, new))
-        if self.held + size > REMEMBERED and self.words:
+        if self.held + sum(map(len, new)) > REMEMBERED and self.words:
             self.words.clear()
-            self.parts.clear()
             new, self.held = set().union(*split), 0
-            size = sum(map(len, new))
-        self.held += size
         self._learn(new)
         return [b"".join(map(self.words.__getitem__, x)) + END for x in split]
 
