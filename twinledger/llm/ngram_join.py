@@ -312,7 +312,8 @@ def ngram_join(docs: DataFrame) -> DataFrame:
                                   "ranges binary, fine binary, rare array<long>"), "nodes")
     full = rows.where("n_shingles > 0 and doc_id is not null")
 
-    nodes = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    # small tables that several steps read are written, so that no step's plan repeats how they are made
+    nodes = stored(full.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "documents")
     one = full.join(nodes, ["node", "doc_id"], "left_semi")
     entries = one.select("node", F.explode("rare").alias("gram"))
     columns = entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"),
@@ -336,17 +337,14 @@ def ngram_join(docs: DataFrame) -> DataFrame:
                 .repartition("part").sortWithinPartitions("part").mapInArrow(_ties, "a long, b long"))
 
     def with_counts(clusters: DataFrame) -> DataFrame:
-        return clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component")
+        return stored(clusters.join(clusters.groupBy("component").agg(F.count("*").alias("n")), "component"), "clusters")
 
     rough = with_counts(components(tied(parts, F.col("ranges")).union(stars)))
     parts = rough.where(F.col("n") <= BLOCK).select(F.col("component").alias("part"), "node").union(
         paired_blocks(labelled(rough.where(F.col("n") > BLOCK), "component"), BLOCK).select(
             F.xxhash64("group", "at"), "node"))
-    clusters = components(tied(parts, F.coalesce("fine", "ranges")).union(stars))
-
-    counts = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    small = counts.where(F.col("n") <= BLOCK).agg(F.sum("n")).first()[0] or 0
-    sized = with_counts(clusters)
+    sized = with_counts(components(tied(parts, F.coalesce("fine", "ranges")).union(stars)))
+    small = sized.where(F.col("n") <= BLOCK).count()
     blocks = sized.where(F.col("n") <= BLOCK).select(
         "node", F.pmod(F.xxhash64("component"), F.lit(small // 256 + 1)).alias("cluster"),
         F.lit(True).alias("small"), F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")).alias("at")).union(
